@@ -118,7 +118,8 @@ def _with_grains(bars: DataFrame, grains: Sequence[str]) -> DataFrame:
     ).drop("_g")
 
 
-def _return_agg(method: str) -> Column:
+def period_return(method: str = "range") -> Column:
+    """Aggregate percent return of a period's bars (see :func:`periodic_returns`)."""
     if method == "range":
         return safe_pct_change(F.max("close"), F.min("open"))
     if method == "open_close":
@@ -142,7 +143,7 @@ def periodic_returns(
     return (
         _with_grains(bars, grains)
         .groupBy(*keys, "grain", "period")
-        .agg(_return_agg(method).alias("return_pct"))
+        .agg(period_return(method).alias("return_pct"))
     )
 
 
@@ -158,7 +159,7 @@ def page_periodic_returns(
         bars.withColumn("period", page_period_key("date", grain))
         .where(F.col("period").isNotNull())
         .groupBy(*keys, "period")
-        .agg(_return_agg(method).alias("return_pct"))
+        .agg(period_return(method).alias("return_pct"))
     )
 
 

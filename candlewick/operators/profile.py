@@ -28,6 +28,13 @@ def describe_bars(
     ``stddev`` is the sample deviation (divisor ``n - 1``), null when ``n < 2``;
     the others are null when ``n`` is 0.
     """
+    return describe_long(describe_wide(bars, keys, measures), keys, measures)
+
+
+def describe_wide(
+    bars: DataFrame, keys: Sequence[str] = SERIES, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """One row per series with ``n_rows`` and ``<measure>__{n,mean,stddev,min,max}`` columns."""
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for m in measures:
         aggs += [
@@ -37,8 +44,20 @@ def describe_bars(
             F.min(m).alias(f"{m}__min"),
             F.max(m).alias(f"{m}__max"),
         ]
-    wide = bars.groupBy(*keys).agg(*aggs)
-    return wide.select(*keys, "n_rows", F.inline(_measure_structs(measures)))
+    return bars.groupBy(*keys).agg(*aggs)
+
+
+def describe_long(
+    wide: DataFrame, keys: Sequence[str] = SERIES, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Reshape :func:`describe_wide` to one row per series and measure.
+
+    Null counts (a series joined in without bars) read as 0.
+    """
+    return wide.select(
+        *keys, F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
+        F.inline(_measure_structs(measures)),
+    ).select(*keys, "measure", "n_rows", "n", "mean", "stddev", "min", "max")
 
 
 def _measure_structs(measures: Sequence[str]) -> Column:
@@ -46,7 +65,7 @@ def _measure_structs(measures: Sequence[str]) -> Column:
         *[
             F.struct(
                 F.lit(m).alias("measure"),
-                F.col(f"{m}__n").alias("n"),
+                F.coalesce(F.col(f"{m}__n"), F.lit(0)).alias("n"),
                 F.col(f"{m}__mean").cast("double").alias("mean"),
                 F.col(f"{m}__stddev").cast("double").alias("stddev"),
                 F.col(f"{m}__min").cast("double").alias("min"),
@@ -61,8 +80,22 @@ def missing_values(
     bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] = MEASURES
 ) -> DataFrame:
     """``(*keys, column_name, n_missing)``: rows where each column is null."""
-    wide = bars.groupBy(*keys).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return wide.unpivot(list(keys), list(columns), "column_name", "n_missing")
+    return missing_long(missing_wide(bars, keys, columns), keys, columns)
+
+
+def missing_wide(
+    bars: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] = MEASURES
+) -> DataFrame:
+    """One row per series with the null count of each column."""
+    return bars.groupBy(*keys).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+
+
+def missing_long(
+    wide: DataFrame, keys: Sequence[str] = SERIES, columns: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Reshape :func:`missing_wide` to ``(*keys, column_name, n_missing)``; null counts read as 0."""
+    filled = wide.select(*keys, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in columns])
+    return filled.unpivot(list(keys), list(columns), "column_name", "n_missing")
 
 
 def gap_stats(dates_first: Column, dates_last: Column, n_dates: Column) -> Column:

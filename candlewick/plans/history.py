@@ -8,8 +8,6 @@ download-and-collect per stock.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +18,11 @@ from candlewick.operators.filters import watchlist_bars as restrict_to_watchlist
 from candlewick.operators.ranking import best_per_group
 from candlewick.plans.tables import TableSet
 from candlewick.sources import downloads as dl
-from candlewick.sources.requests import validate_requests
+from candlewick.sources.requests import DEFAULT_END, DEFAULT_START, validate_requests
 from candlewick.sources.watchlists import DEFAULT_WATCHLIST
 
 BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
 
-# The page's default sidebar range, half-open.
-DEFAULT_START = dt.date(2020, 1, 1)
-DEFAULT_END = dt.date(2023, 12, 31)
 
 
 # --- raw downloads -----------------------------------------------------------

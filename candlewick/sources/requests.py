@@ -9,6 +9,8 @@ expresses those checks as one column expression so they run inside the scan.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,10 @@ CANDLE_GRAINS = ("daily", "weekly", "monthly")
 RETURN_GRAINS = ("weekly", "monthly", "yearly")
 MA_WINDOW_MIN, MA_WINDOW_MAX = 5, 50
 
+# The sidebar's default date range, half-open.
+DEFAULT_START = dt.date(2020, 1, 1)
+DEFAULT_END = dt.date(2023, 12, 31)
+
 # Check order; the first failing check names the rejection.
 CHECKS = ("bad_range", "bad_min_volume", "bad_candle_grain", "bad_return_grain", "bad_ma_window")
 
