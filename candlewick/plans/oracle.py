@@ -519,6 +519,42 @@ SELECT grain, ticker, name, avg_return_pct FROM (
 WHERE pick = 1"""
 
 
+# --- writing jobs and streams ------------------------------------------------
+
+_WINNERS_CTE = """winners AS (
+  SELECT * FROM (
+    SELECT symbol AS ticker, date, open, high, low, close, adj_close, volume, download_id, fetched_at,
+      row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, download_id DESC, line_no DESC) AS wr
+    FROM parsed WHERE date IS NOT NULL)
+  WHERE wr = 1
+)"""
+
+INGEST_BAR_DOWNLOADS_SQL = _with(PARSED_LINES_CTE, _WINNERS_CTE) + """
+SELECT ticker, date, open, high, low, close, adj_close, volume, download_id, fetched_at FROM winners"""
+
+# A stream that has seen every download holds exactly the batch ingest's table.
+STREAM_BAR_DOWNLOADS_SQL = INGEST_BAR_DOWNLOADS_SQL
+
+STREAM_WEEKLY_CANDLES_SQL = _with(PARSED_LINES_CTE, _WINNERS_CTE) + f"""
+SELECT ticker, CAST(year(date) AS INTEGER) AS year, CAST(week(date) AS INTEGER) AS week, {_candle_cols()}
+FROM winners GROUP BY ticker, year(date), week(date)"""
+
+STREAM_REQUEST_VALIDATION_SQL = VALIDATE_ANALYSIS_REQUESTS_SQL
+
+UPSERT_DAILY_BARS_SQL = _with(BARS_CTE, PARSED_LINES_CTE, _WINNERS_CTE, """cands AS (
+  SELECT ticker, date, open, high, low, close, volume, 'history' AS source, loaded_at AS version_at, 0 AS pri
+  FROM bars
+  UNION ALL
+  SELECT ticker, date, open, high, low, close, volume, 'download', fetched_at, 1 FROM winners
+)""") + """
+SELECT ticker, date, open, high, low, close, volume, source, version_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY version_at DESC, pri DESC) AS ur FROM cands)
+WHERE ur = 1"""
+
+# Stopping and restarting the merge must not change what one full run writes.
+RESUME_BAR_INGEST_SQL = UPSERT_DAILY_BARS_SQL
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""
     return {
