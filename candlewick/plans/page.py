@@ -29,7 +29,7 @@ from candlewick.functions.calendar import page_period_key
 from candlewick.functions.stats import pair_count, pearson
 from candlewick.operators import correlation, periods, profile, series, topk
 from candlewick.operators.ranking import best_per_group
-from candlewick.plans.tables import TableSet
+from candlewick.plans.tables import TableSet, work_dir
 from candlewick.sources.requests import DEFAULT_END, DEFAULT_START, MA_WINDOW_MAX
 from candlewick.sources.watchlists import DEFAULT_WATCHLIST
 
@@ -66,28 +66,53 @@ def request_bars(
     )
 
 
+PAGE_CARRY = ("ma_window", "candle_grain", "return_grain")
+
+
 class Page:
-    """The inputs every section shares: valid requests and current bars."""
+    """The inputs every section shares: valid requests, current bars and universes.
+
+    By default every section recomputes its inputs inside its own plan.
+    :meth:`materialize` writes the valid requests and each request's bars
+    once, as tables under a folder, and points every later section at them:
+    the page run then scans, reduces and range-joins the history once, and
+    each section's lineage starts at a written table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.tables = TableSet(spark, folder)
         self.requests = self.tables.valid_requests()
         self.bars = self.tables.bars()
+        self.members = self.tables.members()
+        self._selected: DataFrame | None = None
 
     def selected_bars(self, carry: Sequence[str] = ()) -> DataFrame:
-        """Each request's bars of its selected stock."""
+        """Each request's bars of its selected stock, with request parameters ``carry``."""
+        if self._selected is not None:
+            return self._selected.select("request_id", "ticker", *BAR_VALUES, *carry)
         return request_bars(self.requests, self.bars, "symbol", carry)
 
     def request_ids(self) -> DataFrame:
         return self.requests.select("request_id")
 
+    def materialize(self, root: str) -> Page:
+        """Write the shared inputs under ``root`` and read every later section from them."""
+        self.requests.write.mode("errorifexists").parquet(root + "/requests")
+        self.requests = self.spark.read.parquet(root + "/requests")
+        self.members.write.mode("errorifexists").parquet(root + "/members")
+        self.members = self.spark.read.parquet(root + "/members")
+        request_bars(self.requests, self.bars, "symbol", PAGE_CARRY).write.mode("errorifexists").parquet(
+            root + "/selected_bars")
+        self._selected = self.spark.read.parquet(root + "/selected_bars")
+        return self
+
 
 # --- overview tab --------------------------------------------------------------
 
 
-def request_overview(spark: SparkSession, folder: str) -> DataFrame:
+def request_overview_section(page: Page) -> DataFrame:
     """Per request: bar count, first and last day, mean gap and detected cadence."""
-    page = Page(spark, folder)
     prof = profile.bar_overview(page.selected_bars(), REQ)
     return page.request_ids().join(prof, "request_id", "left").select(
         "request_id",
@@ -97,34 +122,32 @@ def request_overview(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def request_missing_values(spark: SparkSession, folder: str) -> DataFrame:
+def request_missing_values_section(page: Page) -> DataFrame:
     """Per request and measure: bars where it is missing (0 for a request without bars)."""
-    page = Page(spark, folder)
     wide = profile.missing_wide(page.selected_bars(), REQ)
     return profile.missing_long(page.request_ids().join(wide, "request_id", "left"), REQ)
 
 
-def request_describe(spark: SparkSession, folder: str) -> DataFrame:
+def request_describe_section(page: Page) -> DataFrame:
     """Per request and measure: count, mean, sample stddev, min and max of its bars."""
-    page = Page(spark, folder)
     wide = profile.describe_wide(page.selected_bars(), REQ)
     return profile.describe_long(page.request_ids().join(wide, "request_id", "left"), REQ).select(
         "request_id", "measure", "n_rows", "n", "mean", "stddev", "min", "max"
     )
 
 
-def request_preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+def request_preview_rows_section(page: Page) -> DataFrame:
     """Per request: its first 40 bars by date and its latest 40, newest first."""
-    bars = Page(spark, folder).selected_bars()
+    bars = page.selected_bars()
     first = topk.first_rows(bars, PREVIEW_ROWS, REQ).withColumn("side", F.lit("first"))
     last = topk.last_rows(bars, PREVIEW_ROWS, REQ).withColumn("side", F.lit("last"))
     cols = ["request_id", "side", "rank", *BAR_VALUES]
     return first.select(*cols).unionByName(last.select(*cols))
 
 
-def request_loaded_bars(spark: SparkSession, folder: str) -> DataFrame:
+def request_loaded_bars_section(page: Page) -> DataFrame:
     """Per request: the bars the page loads, its range cut to the 2,000 earliest."""
-    bars = Page(spark, folder).selected_bars()
+    bars = page.selected_bars()
     return topk.cap_rows(bars, PAGE_ROW_CAP, REQ).select("request_id", *BAR_VALUES)
 
 
@@ -136,9 +159,9 @@ def _features(page: Page) -> DataFrame:
     return series.time_series_features(bars, REQ, ma_preceding="ma_window", max_preceding=MA_WINDOW_MAX)
 
 
-def request_time_series(spark: SparkSession, folder: str) -> DataFrame:
+def request_time_series_section(page: Page) -> DataFrame:
     """Per request and bar: price changes, same-day return, range and its own moving average."""
-    return _features(Page(spark, folder)).select(
+    return _features(page).select(
         "request_id", "date", "close", "daily_change", "monthly_change", "daily_return",
         "volatility", "moving_avg",
     )
@@ -147,30 +170,30 @@ def request_time_series(spark: SparkSession, folder: str) -> DataFrame:
 CHART_METRICS = ("close", "volume", "daily_return", "daily_change", "volatility", "moving_avg")
 
 
-def request_chart_series(spark: SparkSession, folder: str) -> DataFrame:
+def request_chart_series_section(page: Page) -> DataFrame:
     """Per request, date and chart metric: the long table behind its line, bar and volume charts."""
-    feats = _features(Page(spark, folder))
+    feats = _features(page)
     return series.metric_series(feats, CHART_METRICS, REQ)
 
 
-def request_top_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+def request_top_daily_returns_section(page: Page) -> DataFrame:
     """Per request: its five bars with the best same-day return, with a percent label."""
-    return topk.top_daily_returns(Page(spark, folder).selected_bars(), TOP_RETURNS, REQ)
+    return topk.top_daily_returns(page.selected_bars(), TOP_RETURNS, REQ)
 
 
-def request_period_averages(spark: SparkSession, folder: str) -> DataFrame:
+def request_period_averages_section(page: Page) -> DataFrame:
     """Per request: mean open and close per period, keyed as the page keys its three tables."""
-    return periods.page_period_averages(Page(spark, folder).selected_bars(), REQ)
+    return periods.page_period_averages(page.selected_bars(), REQ)
 
 
-def request_candles(spark: SparkSession, folder: str) -> DataFrame:
+def request_candles_section(page: Page) -> DataFrame:
     """Per request: the candles of its chosen granularity (daily bars, weekly or monthly candles).
 
     One aggregate serves all three granularities: the group key is the
     calendar year with the ISO week or month number, plus the date itself
     for daily candles, so a daily candle is its own bar.
     """
-    bars = Page(spark, folder).selected_bars(carry=("candle_grain",))
+    bars = page.selected_bars(carry=("candle_grain",))
     g = F.col("candle_grain")
     period_no = F.when(g == "weekly", F.weekofyear("date")).when(g == "monthly", F.month("date"))
     day = F.when(g == "daily", F.col("date"))
@@ -180,9 +203,9 @@ def request_candles(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("request_id", "year", "period_no", "date", "open", "high", "low", "close", "volume")
 
 
-def request_periodic_returns(spark: SparkSession, folder: str) -> DataFrame:
+def request_periodic_returns_section(page: Page) -> DataFrame:
     """Per request: the page's return per period at its chosen return grain."""
-    bars = Page(spark, folder).selected_bars(carry=("return_grain",))
+    bars = page.selected_bars(carry=("return_grain",))
     return periods.page_periodic_returns(bars, "return_grain", REQ).select(
         "request_id", "period", "return_pct"
     )
@@ -194,16 +217,15 @@ def request_periodic_returns(spark: SparkSession, folder: str) -> DataFrame:
 def _universe_rows(page: Page, carry: Sequence[str] = ()) -> DataFrame:
     """One row per request and distinct symbol of its universe, with position and name."""
     req = page.requests.select("request_id", "watchlist_id", "start_date", "end_date", *carry)
-    return req.join(page.tables.members(), "watchlist_id")
+    return req.join(page.members, "watchlist_id")
 
 
-def request_best_ticker(spark: SparkSession, folder: str) -> DataFrame:
+def request_best_ticker_section(page: Page) -> DataFrame:
     """Per request: its universe's stock with the best mean periodic return over its range.
 
     Only bars meeting the request's minimum volume count; ties go to the
     smaller position, then the smaller symbol; no row without a candidate.
     """
-    page = Page(spark, folder)
     cand = _universe_rows(page, carry=("min_volume", "return_grain"))
     bars = request_bars(cand, page.bars, "ticker", carry=("min_volume", "return_grain"))
     kept = periods.filter_min_volume(bars, "min_volume")
@@ -213,9 +235,8 @@ def request_best_ticker(spark: SparkSession, folder: str) -> DataFrame:
     return best_per_group(scored, REQ).select("request_id", "ticker", "name", "avg_return_pct")
 
 
-def request_column_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def request_column_correlation_section(page: Page) -> DataFrame:
     """Per request: the 5 x 5 correlation matrix of its bars' measures (25 rows, also without bars)."""
-    page = Page(spark, folder)
     wide = correlation.column_correlation_wide(page.selected_bars(), REQ)
     return correlation.column_correlation_long(page.request_ids().join(wide, "request_id", "left"), REQ)
 
@@ -232,15 +253,15 @@ def _pair_aligned(page: Page) -> tuple[DataFrame, DataFrame]:
     return pr, side_a.join(side_b, ["request_id", "date"])
 
 
-def pair_close_alignment(spark: SparkSession, folder: str) -> DataFrame:
+def pair_close_alignment_section(page: Page) -> DataFrame:
     """Per pair request: the two stocks' closes side by side on the days both have bars."""
-    _, aligned = _pair_aligned(Page(spark, folder))
+    _, aligned = _pair_aligned(page)
     return aligned.select("request_id", "date", "close_a", "close_b")
 
 
-def request_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def request_pair_correlation_section(page: Page) -> DataFrame:
     """Per pair request: close correlation on shared days (``n = 0`` when there are none)."""
-    pr, aligned = _pair_aligned(Page(spark, folder))
+    pr, aligned = _pair_aligned(page)
     stats = aligned.groupBy("request_id").agg(
         pair_count("close_a", "close_b").alias("n"), pearson("close_a", "close_b").alias("corr")
     )
@@ -249,9 +270,8 @@ def request_pair_correlation(spark: SparkSession, folder: str) -> DataFrame:
     ).select("request_id", "ticker_a", "ticker_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "corr")
 
 
-def request_watchlist_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def request_watchlist_correlation_section(page: Page) -> DataFrame:
     """Per request: closes of every pair of its universe's stocks, lined up by row position."""
-    page = Page(spark, folder)
     rows = _universe_rows(page)
     bars = request_bars(rows, page.bars, "ticker")
     numbered = series.row_number_by_date(bars, ("request_id", "ticker"))
@@ -282,3 +302,107 @@ def default_universe_best_stock(spark: SparkSession, folder: str) -> DataFrame:
     means = rets.groupBy("ticker", "grain").agg(F.avg("return_pct").alias("avg_return_pct"))
     cand = means.join(members.select("ticker", "position", "name"), "ticker")
     return best_per_group(cand, ["grain"]).select("grain", "ticker", "name", "avg_return_pct")
+
+
+# --- the page as jobs of (spark, folder) -----------------------------------------
+
+
+def _job(section, doc: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return section(Page(spark, folder))
+
+    job.__name__ = section.__name__.removesuffix("_section")
+    job.__doc__ = doc
+    return job
+
+
+request_overview = _job(request_overview_section, request_overview_section.__doc__)
+request_missing_values = _job(request_missing_values_section, request_missing_values_section.__doc__)
+request_describe = _job(request_describe_section, request_describe_section.__doc__)
+request_preview_rows = _job(request_preview_rows_section, request_preview_rows_section.__doc__)
+request_loaded_bars = _job(request_loaded_bars_section, request_loaded_bars_section.__doc__)
+request_time_series = _job(request_time_series_section, request_time_series_section.__doc__)
+request_chart_series = _job(request_chart_series_section, request_chart_series_section.__doc__)
+request_top_daily_returns = _job(request_top_daily_returns_section, request_top_daily_returns_section.__doc__)
+request_period_averages = _job(request_period_averages_section, request_period_averages_section.__doc__)
+request_candles = _job(request_candles_section, request_candles_section.__doc__)
+request_periodic_returns = _job(request_periodic_returns_section, request_periodic_returns_section.__doc__)
+request_best_ticker = _job(request_best_ticker_section, request_best_ticker_section.__doc__)
+request_column_correlation = _job(request_column_correlation_section, request_column_correlation_section.__doc__)
+pair_close_alignment = _job(pair_close_alignment_section, pair_close_alignment_section.__doc__)
+request_pair_correlation = _job(request_pair_correlation_section, request_pair_correlation_section.__doc__)
+request_watchlist_correlation = _job(
+    request_watchlist_correlation_section, request_watchlist_correlation_section.__doc__
+)
+
+# Section name -> section, in page order: what a full page run writes.
+SECTIONS = {
+    "overview": request_overview_section,
+    "missing_values": request_missing_values_section,
+    "describe": request_describe_section,
+    "preview_rows": request_preview_rows_section,
+    "time_series": request_time_series_section,
+    "chart_series": request_chart_series_section,
+    "top_daily_returns": request_top_daily_returns_section,
+    "period_averages": request_period_averages_section,
+    "candles": request_candles_section,
+    "periodic_returns": request_periodic_returns_section,
+    "best_ticker": request_best_ticker_section,
+    "column_correlation": request_column_correlation_section,
+    "pair_correlation": request_pair_correlation_section,
+    "watchlist_correlation": request_watchlist_correlation_section,
+}
+
+
+def run_page(spark: SparkSession, folder: str, root: str) -> dict[str, str]:
+    """Run every section of the page for every valid request, writing one table per section.
+
+    The shared inputs are written first (:meth:`Page.materialize`), so the
+    history is reduced and range-joined once for the whole run.  Returns
+    section name -> written folder.
+    """
+    page = Page(spark, folder).materialize(root + "/_inputs")
+    written = {}
+    for name, section in SECTIONS.items():
+        section(page).write.mode("errorifexists").parquet(f"{root}/{name}")
+        written[name] = f"{root}/{name}"
+    return written
+
+
+def _read(spark: SparkSession, written: dict[str, str], name: str) -> DataFrame:
+    return spark.read.parquet(written[name])
+
+
+def page_run_report(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Run the whole page for every valid request and report one summary row per request.
+
+    Every section table is written under ``root`` (see :func:`run_page`);
+    the summary joins, per request: its stock and range, bar count, first
+    and last day and cadence (overview), its best same-day return label,
+    the number of candles and return periods it charts, the universe's best
+    stock and its mean return, the pair correlation, and how many stock
+    pairs its universe matrix holds.
+    """
+    root = root or work_dir(spark, "page_run_report")
+    out = run_page(spark, folder, root)
+    base = spark.read.parquet(root + "/_inputs/requests").select(
+        "request_id", "symbol", "start_date", "end_date")
+    top = _read(spark, out, "top_daily_returns").where(F.col("rank") == 1).select(
+        "request_id", F.col("label").alias("best_day_return"))
+    n_candles = _read(spark, out, "candles").groupBy("request_id").agg(F.count(F.lit(1)).alias("n_candles"))
+    n_periods = _read(spark, out, "periodic_returns").groupBy("request_id").agg(F.count(F.lit(1)).alias("n_periods"))
+    best = _read(spark, out, "best_ticker").select(
+        "request_id", F.col("ticker").alias("best_ticker"), F.col("avg_return_pct").alias("best_avg_return_pct"))
+    pair = _read(spark, out, "pair_correlation").select("request_id", F.col("corr").alias("pair_corr"))
+    n_pairs = _read(spark, out, "watchlist_correlation").groupBy("request_id").agg(F.count(F.lit(1)).alias("n_matrix_cells"))
+    report = base.join(_read(spark, out, "overview"), "request_id", "left")
+    for part in (top, n_candles, n_periods, best, pair, n_pairs):
+        report = report.join(part, "request_id", "left")
+    return report.select(
+        "request_id", "symbol", "start_date", "end_date", "n_rows", "first_date", "last_date",
+        "periodicity", "best_day_return",
+        F.coalesce("n_candles", F.lit(0)).alias("n_candles"),
+        F.coalesce("n_periods", F.lit(0)).alias("n_periods"),
+        "best_ticker", "best_avg_return_pct", "pair_corr",
+        F.coalesce("n_matrix_cells", F.lit(0)).alias("n_matrix_cells"),
+    )
