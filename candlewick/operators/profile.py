@@ -105,20 +105,26 @@ def gap_stats(dates_first: Column, dates_last: Column, n_dates: Column) -> Colum
     )
 
 
-def detect_periodicity(bars: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def detect_periodicity(
+    bars: DataFrame, keys: Sequence[str] = SERIES, carry: dict[str, Column] | None = None
+) -> DataFrame:
     """``(*keys, n_dates, avg_gap_days, periodicity)`` from the series' distinct dates.
 
     ``avg_gap_days`` is null with fewer than two dates and ``periodicity`` is
     then ``N/A``; see :func:`candlewick.functions.stats.periodicity_label`.
+    ``carry`` adds further aggregates of the same group (name -> expression).
     """
+    carry = carry or {}
     prof = bars.groupBy(*keys).agg(
         F.min("date").alias("_first"),
         F.max("date").alias("_last"),
         F.count_distinct("date").alias("n_dates"),
+        *[expr.alias(name) for name, expr in carry.items()],
     )
     gap = gap_stats(F.col("_first"), F.col("_last"), F.col("n_dates"))
     return prof.select(
         *keys,
+        *carry,
         "n_dates",
         gap.alias("avg_gap_days"),
     ).withColumn("periodicity", periodicity_label("avg_gap_days"))

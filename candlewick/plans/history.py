@@ -45,12 +45,11 @@ def download_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def download_periodicity(spark: SparkSession, folder: str) -> DataFrame:
     """Cadence of each download's distinct usable dates."""
-    lines = dl.parse_lines(TableSet(spark, folder).downloads()).where(F.col("date").isNotNull())
-    symbols = lines.groupBy("download_id").agg(F.min("ticker").alias("symbol"))
-    cad = profile.detect_periodicity(lines, keys=("download_id",))
-    return cad.join(symbols, "download_id").select(
-        "download_id", "symbol", "n_dates", "avg_gap_days", "periodicity"
-    )
+    # Unusable lines have a null date, which the distinct-date count skips: a
+    # download without a single usable line still gets its row, with 0 dates.
+    lines = dl.parse_lines(TableSet(spark, folder).downloads())
+    cad = profile.detect_periodicity(lines, keys=("download_id",), carry={"symbol": F.min("ticker")})
+    return cad.select("download_id", "symbol", "n_dates", "avg_gap_days", "periodicity")
 
 
 # --- the bar history ---------------------------------------------------------
