@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +73,50 @@ def test_per_row_moving_window_matches_fixed_window(bars):
     assert a == b
 
 
+def _trailing_mean(values, n):
+    """Brute force: mean of the non-null values among the last n + 1, as SQL avg defines it."""
+    out = []
+    for i in range(len(values)):
+        window = [x for x in values[max(0, i - n): i + 1] if x is not None]
+        if not window:
+            out.append(None)
+        elif any(math.isnan(x) for x in window):
+            out.append(float("nan"))
+        else:
+            out.append(sum(window) / len(window))
+    return out
+
+
+def test_per_row_moving_window_matches_brute_force(spark):
+    rng = random.Random(7)
+    rows, series_values = [], {}
+    # Series of many lengths (shorter and longer than their window), each with its own window size.
+    for s in range(40):
+        name, n = f"S{s:02d}", rng.choice([0, 1, 2, 5, 7, 20, 50, 51, -1])
+        length = rng.choice([1, 2, 3, 6, 13, 60, 130])
+        values = []
+        for i in range(length):
+            u = rng.random()
+            x = None if u < 0.1 else float("nan") if u < 0.12 else round(rng.uniform(1, 500), 3)
+            values.append(x)
+            rows.append((name, D(2020, 1, 1) + dt.timedelta(days=3 * i), x, n))
+        series_values[name] = (values, n)
+    df = spark.createDataFrame(rows, "ticker string, date date, close double, w int")
+    got = series.moving_average(df, "close", "w", max_preceding=50).collect()
+    by_key = {(r["ticker"], r["date"]): r["moving_avg"] for r in got}
+    assert len(got) == len(rows)
+    for name, (values, n) in series_values.items():
+        expected = _trailing_mean(values, n) if 0 <= n <= 50 else [None] * len(values)
+        for i, e in enumerate(expected):
+            g = by_key[(name, D(2020, 1, 1) + dt.timedelta(days=3 * i))]
+            if e is None:
+                assert g is None, (name, i)
+            elif math.isnan(e):
+                assert g is not None and math.isnan(g), (name, i)
+            else:
+                assert g == pytest.approx(e, rel=1e-12), (name, i)
+
+
 def test_candles(bars):
     aaa = bars.where(F.col("ticker") == "AAA")
     cal = by(periods.weekly_candles(aaa, week="calendar_week").collect(), "year", "week")
