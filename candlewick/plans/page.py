@@ -46,23 +46,30 @@ def request_bars(
     bars: DataFrame,
     symbol_col: str = "symbol",
     carry: Sequence[str] = (),
+    keys: Sequence[str] = REQ,
 ) -> DataFrame:
     """Bars of each request row's symbol with ``start_date <= date < end_date``.
 
-    ``requests`` rows carry ``request_id``, ``symbol_col``, ``start_date`` and
-    ``end_date`` (a request may have several rows, one per symbol).  Returns
-    ``request_id, ticker, date, open, high, low, close, volume`` plus the
-    ``carry`` columns.
+    ``requests`` rows carry ``keys`` (by default ``request_id``),
+    ``symbol_col``, ``start_date`` and ``end_date`` (a request may have
+    several rows, one per symbol).  Returns ``*keys, ticker, date, open,
+    high, low, close, volume`` plus the ``carry`` columns.
     """
     years = F.sequence(F.year("start_date"), F.year(F.date_sub("end_date", 1)))
+    extra = [c for c in ("start_date", "end_date") if c not in keys]
+    # The request side is tiny but the join multiplies it into every bar it
+    # covers: spread it over the session's shuffle partitions on the join
+    # keys so the expansion runs in parallel (a sort-merge join reuses this
+    # partitioning; a broadcast of the bars probes it partition by partition).
+    parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     r = requests.select(
-        "request_id", F.col(symbol_col).alias("ticker"), "start_date", "end_date", *carry,
+        *keys, F.col(symbol_col).alias("ticker"), *extra, *carry,
         F.explode(years).alias("_yr"),
-    )
+    ).repartition(parts, "ticker", "_yr")
     b = bars.select("ticker", *BAR_VALUES, F.year("date").alias("_yr"))
     in_range = (F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date"))
     return r.join(b, ["ticker", "_yr"]).where(in_range).select(
-        "request_id", "ticker", *BAR_VALUES, *carry
+        *keys, "ticker", *BAR_VALUES, *carry
     )
 
 
@@ -270,16 +277,28 @@ def request_pair_correlation_section(page: Page) -> DataFrame:
     ).select("request_id", "ticker_a", "ticker_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "corr")
 
 
+UNIVERSE_RANGE = ("watchlist_id", "start_date", "end_date")
+
+
 def request_watchlist_correlation_section(page: Page) -> DataFrame:
-    """Per request: closes of every pair of its universe's stocks, lined up by row position."""
-    rows = _universe_rows(page)
-    bars = request_bars(rows, page.bars, "ticker")
-    numbered = series.row_number_by_date(bars, ("request_id", "ticker"))
+    """Per request: closes of every pair of its universe's stocks, lined up by row position.
+
+    The matrix depends only on the universe and the date range, so it is
+    computed once per distinct ``(watchlist_id, start_date, end_date)`` and
+    joined back to the requests: requests repeating a range (the default
+    universe over the default years, above all) share one computation
+    instead of multiplying the same rows.
+    """
+    ranges = page.requests.select(*UNIVERSE_RANGE).distinct()
+    rows = ranges.join(page.members.select("watchlist_id", "ticker"), "watchlist_id")
+    bars = request_bars(rows, page.bars, "ticker", keys=UNIVERSE_RANGE)
+    numbered = series.row_number_by_date(bars, (*UNIVERSE_RANGE, "ticker"))
     pairs = correlation.pairwise_correlation(
-        numbered.select("request_id", "ticker", "row_num", "close"), REQ, "row_num",
-        roster=rows.select("request_id", "ticker"),
+        numbered.select(*UNIVERSE_RANGE, "ticker", "row_num", "close"), UNIVERSE_RANGE, "row_num",
+        roster=rows.select(*UNIVERSE_RANGE, "ticker"),
     )
-    return correlation.mirror_pairs(pairs.drop("shared"), REQ).select(
+    matrix = correlation.mirror_pairs(pairs.drop("shared"), UNIVERSE_RANGE)
+    return page.requests.select("request_id", *UNIVERSE_RANGE).join(matrix, list(UNIVERSE_RANGE)).select(
         "request_id", "ticker_a", "ticker_b", "n", "corr"
     )
 
