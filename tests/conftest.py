@@ -31,7 +31,6 @@ def spark():
     # only when the session names none.
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="candlewick-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
