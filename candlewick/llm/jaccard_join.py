@@ -5,7 +5,8 @@ of those shingles finds every pair.  Set relations keep the work in proportion
 to the corpus, also within large groups of copies:
 
 - Equal sets are one node, however many documents have them.
-- In each index list, every set is compared with one pivot of the list only.
+- In each index list, every set is compared with a pivot of the list, and with
+  another one if it isn't in that pivot's component.
 - Lists are cut into blocks by set size.  Blocks too far apart for a link are skipped.
 - Another pair of a list is compared only if its sets are in different components so
   far, and if their answers against the pivot leave room for a link: what the
@@ -30,6 +31,8 @@ WORDS = 5
 PERCENT = 75
 #: As many document ids as are sent to all tasks at once, 16 bytes each; beyond, they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Rounds of comparison with pivots before the remaining pairs of a list are compared.
+TURNS = 3
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -116,18 +119,21 @@ def enough(shared: Column, a: Column, b: Column) -> Column:
     return (100 + PERCENT) * shared >= PERCENT * (a + b)
 
 
-def compared(pairs: DataFrame, index: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
+def rest(size: str) -> Column:
+    """How many members of a set aren't in the index."""
+    return F.ceil(F.col(size) * PERCENT / 100) - 1
+
+
+def compared(pairs: DataFrame, entries: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (a, b, size_a, size_b) with shared, the number of common shingles, for all that may be linked.
 
     Rare shingles come first: all others of a set are outside its index entries,
     so their number and that of common entries bound what two sets share.
-    ``texts`` names a document for each node.
+    ``entries`` has the index entries of each node, and ``texts`` names a document for it.
     """
     spark = documents.sparkSession
     path = work_dir(spark, "jaccard_pairs")
-    entries = index.groupBy("node").agg(F.collect_set("token").alias("tokens"))
     side = lambda name: entries.select(F.col("node").alias(name), F.col("tokens").alias(f"tokens_{name}"))
-    rest = lambda size: F.ceil(F.col(size) * PERCENT / 100) - 1
     bound = F.size(F.array_intersect("tokens_a", "tokens_b")) + F.greatest(rest("size_a"), rest("size_b"))
     close = pairs.join(side("a"), "a").join(side("b"), "b").where(enough(bound, F.col("size_a"), F.col("size_b")))
     close.select("a", "b", "size_a", "size_b").write.parquet(path)
@@ -173,34 +179,58 @@ def link_groups(documents: DataFrame) -> DataFrame:
     lists = rare_shingles(known, bits).withColumns({"pivot": F.min(F.struct("node", "size")).over(in_list), "last": F.max("node").over(in_list)})
     lists.where("pivot.node <> last").select("token", "node", "size", "pivot").write.parquet(f"{path}/lists")
     index = spark.read.parquet(f"{path}/lists").dropDuplicates(["token", "node"])
+    index.groupBy("node").agg(F.collect_set("token").alias("tokens")).write.parquet(f"{path}/entries")
+    entries = spark.read.parquet(f"{path}/entries")
 
     near = lambda a, b: enough(F.least(a, b), F.col(a), F.col(b))
     pairs = index.select(F.col("node").alias("a"), F.col("pivot.node").alias("b"), F.col("size").alias("size_a"), F.col("pivot.size").alias("size_b"))
-    compared(pairs.where("a <> b").where(near("size_a", "size_b")).distinct(), index, documents, texts).write.parquet(f"{path}/pivots")
-    answers = spark.read.parquet(f"{path}/pivots")
-    linked = answers.where(enough(F.col("shared"), F.col("size_a"), F.col("size_b")))
-    groups = connected_components(linked)
+    compared(pairs.where("a <> b").where(near("size_a", "size_b")).distinct(), entries, documents, texts).write.parquet(f"{path}/answers/turn=0")
+
+    def answers() -> DataFrame:
+        return spark.read.parquet(f"{path}/answers")
+
+    def linked() -> DataFrame:
+        return answers().where(enough(F.col("shared"), F.col("size_a"), F.col("size_b")))
+
+    # Sets that missed their pivot's component get others, while lists within one component drop out.
+    groups = connected_components(linked())
+    for turn in range(1, TURNS):
+        own = F.coalesce("component", "node")
+        placed = index.drop("own").join(groups, "node", "left").withColumn("own", own).drop("component")
+        other = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "size", "own")).over(in_list)
+        placed = placed.withColumns({"low": F.min("own").over(in_list), "high": F.max("own").over(in_list), "other": other})
+        placed.where("low <> high").drop("low", "high").write.parquet(f"{path}/open/{turn}")
+        index = spark.read.parquet(f"{path}/open/{turn}")
+        pairs = index.where("own <> other.own").select(F.col("node").alias("a"), F.col("other.node").alias("b"), F.col("size").alias("size_a"), F.col("other.size").alias("size_b"))
+        pairs = pairs.where(near("size_a", "size_b")).distinct().join(answers().select("a", "b"), ["a", "b"], "left_anti")
+        compared(pairs, entries, documents, texts).write.parquet(f"{path}/answers/turn={turn}")
+        groups = connected_components(linked())
+        index = index.drop("other")
 
     # What is left: sets outside their pivot's component, against the rest of the list.
-    of = lambda name, other: groups.select(F.col("node").alias(other), F.col("component").alias(name))
-    placed = index.withColumn("pivot_node", F.col("pivot.node")).join(of("own", "node"), "node", "left").join(of("head", "pivot_node"), "pivot_node", "left")
-    placed = placed.withColumns({"own": F.coalesce("own", "node"), "head": F.coalesce("head", "pivot_node")})
-    known_answers = answers.select(F.col("a").alias("node"), F.col("b").alias("pivot_node"), "shared")
-    placed = placed.join(known_answers, ["node", "pivot_node"], "left").withColumn(
+    nodes = entries.select("node", F.size("tokens").alias("entries")).join(groups, "node", "left")
+    nodes = nodes.select("node", "entries", F.coalesce("component", "node").alias("own"))
+    heads = nodes.select(F.col("node").alias("pivot_node"), F.col("own").alias("head"))
+    placed = index.drop("own").withColumn("pivot_node", F.col("pivot.node")).join(nodes, "node").join(heads, "pivot_node")
+    first = answers().where("turn = 0").select(F.col("a").alias("node"), F.col("b").alias("pivot_node"), "shared")
+    placed = placed.join(first, ["node", "pivot_node"], "left").withColumn(
         "shared", F.when(F.col("node") == F.col("pivot_node"), F.col("size")).otherwise(F.col("shared"))
     )
     # A block holds sizes within a factor of 4/3, so links stay in a block or reach the next one.
     block = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9).cast("int")
-    placed = placed.select("token", "node", "size", "own", "head", "shared", block.alias("block"))
+    fields = ["node", "size", "entries", "own", "head", "shared"]
+    placed = placed.select("token", *fields, block.alias("block"))
     outside = placed.where("own <> head").withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
-    side = lambda frame, name: frame.select("token", "block", *(F.col(x).alias(f"{x}_{name}") for x in ("node", "size", "own", "head", "shared")))
+    side = lambda frame, name: frame.select("token", "block", *(F.col(x).alias(f"{x}_{name}") for x in fields))
     room = F.least(F.col("shared_b") + F.col("size_a") - F.col("shared_a"), F.col("shared_a") + F.col("size_b") - F.col("shared_b"))
+    most = F.least("entries_a", "entries_b") + F.greatest(rest("size_a"), rest("size_b"))
     left = side(outside, "a").join(side(placed, "b"), ["token", "block"]).where("own_a <> own_b and (own_b = head_b or node_a < node_b)")
-    left = left.where(near("size_a", "size_b")).where(F.coalesce(enough(room, F.col("size_a"), F.col("size_b")), F.lit(True)))
+    left = left.where(near("size_a", "size_b") & enough(most, F.col("size_a"), F.col("size_b")))
+    left = left.where(F.coalesce(enough(room, F.col("size_a"), F.col("size_b")), F.lit(True)))
     left = left.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), F.when(F.col("node_a") < F.col("node_b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"), F.when(F.col("node_a") < F.col("node_b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b")).distinct()
-    tested = answers.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = compared(left.join(tested, ["a", "b"], "left_anti"), index, documents, texts)
-    links = linked.select("a", "b").union(more.where(enough(F.col("shared"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
+    tested = answers().select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = compared(left.join(tested, ["a", "b"], "left_anti"), entries, documents, texts)
+    links = linked().select("a", "b").union(more.where(enough(F.col("shared"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
 
     classes = sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = classes.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
