@@ -1,6 +1,6 @@
 """Remove every byte that stands in a 100-byte string found earlier in the corpus.
 
-Each window of 100 bytes has an anchor, the 40-byte gram in it with the
+Each window of 100 bytes has an anchor, the 28-byte gram in it with the
 smallest hash.  Equal windows have equal anchors, so windows meet by anchor, and
 those that share one anchor in a row travel together as one context.  A context
 that is known from an earlier place is a repeat as a whole.  Only contexts that
@@ -23,15 +23,20 @@ from candlewick.llm.text_arrays import BYTE_VALUES, mixed, powers, signed, slice
 from candlewick.plans.tables import work_dir
 
 WINDOW = 100
-GRAM = 40
+GRAM = 28
 #: Contexts of one anchor that a task puts in order together; windows of more are compared by a shuffle.
 CROWD = 1000
-CHUNK_BYTES = 1 << 17
+CHUNK_BYTES = 1 << 15
 CONTEXTS = "anchor long, doc_id long, start int, bytes binary"
 
 
 def anchored_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, context, doc_id, start, n) for each run of ``n`` windows with one anchor."""
+    """(anchor, context, doc_id, start, n, late) for each run of ``n`` windows with one anchor.
+
+    ``late`` marks a context that the same slice has at an earlier place.  It is a
+    repeat for certain and needs no comparison, so it gets a key of its own,
+    and common contexts don't gather in one task.
+    """
     for batch in batches:
         for row, data, offsets in slices(batch["text"], 1 << 20):
             power = powers(len(data) + 1)
@@ -46,9 +51,17 @@ def anchored_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             n = np.diff(np.append(first, len(starts)))
             begin = starts[first]
             docs = np.searchsorted(offsets, begin, "right") - 1
+            ids, at = batch["doc_id"].to_numpy()[docs + row], begin - offsets[docs]
+            anchor, context = grams[anchors[first]], part(begin, begin + n + WINDOW - 1)
+            order = np.lexsort((at, ids, context))
+            new = np.append(True, np.diff(context[order]) != 0)[: len(order)]
+            earliest = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            late = np.zeros(len(order), bool)
+            late[order] = (ids[order] != ids[earliest]) | (at[order] != at[earliest])
+            anchor = np.where(late, mixed(context + begin.astype(np.uint64) + ids.astype(np.uint64)), anchor)
             yield pa.RecordBatch.from_pydict({
-                "anchor": pa.array(signed(grams[anchors[first]])), "context": pa.array(signed(part(begin, begin + n + WINDOW - 1))),
-                "doc_id": batch["doc_id"].take(pa.array(docs + row)), "start": pa.array((begin - offsets[docs]).astype(np.int32)), "n": pa.array(n.astype(np.int16)),
+                "anchor": pa.array(signed(anchor)), "context": pa.array(signed(context)), "late": pa.array(late),
+                "doc_id": pa.array(ids), "start": pa.array(at.astype(np.int32)), "n": pa.array(n.astype(np.int16)),
             })
 
 
@@ -102,12 +115,13 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, start, end) in bytes: spans that together cover all repeats of ``documents`` (doc_id, text); they can overlap."""
     spark, path = documents.sparkSession, work_dir(documents.sparkSession, "suffix_dedup")
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    contexts = documents.mapInArrow(anchored_contexts, "anchor long, context long, doc_id long, start int, n short")
+    contexts = documents.mapInArrow(anchored_contexts, "anchor long, context long, late boolean, doc_id long, start int, n short")
     shared = Window.partitionBy("anchor")
     # rank() leaves a row that is there twice at the same place.
     nth = F.rank().over(Window.partitionBy("anchor", "context").orderBy("doc_id", "start"))
     known = contexts.withColumns({"mixed": F.min("context").over(shared) != F.max("context").over(shared), "nth": nth})
-    known.where("mixed or nth > 1").select("anchor", "doc_id", "start", "n", (F.col("nth") > 1).alias("repeat")).write.parquet(path)
+    known = known.withColumn("repeat", F.expr("late or nth > 1"))
+    known.where("mixed or repeat").select("anchor", "doc_id", "start", "n", "repeat").write.parquet(path)
     known = spark.read.parquet(path)
 
     crowd = known.where("not repeat").distinct().withColumn("crowd", F.count("*").over(shared) > CROWD)

@@ -29,33 +29,46 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     group = group.tolist()
     below = list(range(-1, len(members) - 1))
     above = [*range(1, len(members)), -1]
+    live = [len(x) for x in members]
     done = [False] * len(members)
     before = [-1] * n
 
     current, descending = len(members) - 1, []
     while current >= 0:
         done[current] = True
-        own = sorted(i for i in members[current] if group[i] == current)
+        own = members[current]
+        if live[current] < len(own):
+            own = [i for i in own if group[i] == current]
+        descending.append((current, len(own)))
+        if len(own) > 1:
+            own.sort()
         for i in own:
             j = i - 1
             while j >= 0 and done[group[j]]:
                 j = before[j]
             before[i] = j
-        moved: dict[tuple[int, int], list[int]] = {}
-        for j, times in Counter([before[i] for i in own]).items():
-            if j >= 0:
-                moved.setdefault((group[j], times), []).append(j)
+        if len(own) == 1:
+            moved = {(group[j], 1): [j]} if j >= 0 and live[group[j]] > 1 else {}
+        else:
+            moved = {}
+            for j, times in Counter([before[i] for i in own]).items():
+                if j >= 0:
+                    moved.setdefault((group[j], times), []).append(j)
         # With the most pointers first, each new group goes right above the old one.
         for old, times in sorted(moved, reverse=True) if len(moved) > 1 else moved:
+            found = moved[old, times]
+            if len(found) == live[old]:
+                continue  # all that is left of the group moves on together
             new, upper = len(members), above[old]
-            members.append(moved[old, times])
-            for j in members[new]:
+            live[old] -= len(found)
+            members.append(found)
+            live.append(len(found))
+            for j in found:
                 group[j] = new
             above.append(upper)
             below.append(old)
             above[old] = below[upper] = new
             done.append(False)
-        descending.append((current, len(own)))
         current = below[current]
 
     place, total = [0] * len(members), 0
