@@ -116,6 +116,9 @@ SENTENCES = (
     Rule("zlib", "altered", "altered source versions must be plainly marked as such", 5, 1.0),
     Rule("unlicense", "unencumbered", "free and unencumbered software released into the public domain", 5, 1.0),
     Rule("wtfpl", "fuck", "you just do what the fuck you want to", 5, 1.0),
+    Rule("apache-2.0", "apache", "apache (?:software )?license (?:version |v )?2(?: 0)?", 45, 0.9),
+    Rule("gpl-2.0", "public", "(?:gnu )?general public license (?:version |v )?2(?: 0)?", 45, 0.9),
+    Rule("gpl-3.0", "public", "(?:gnu )?general public license (?:version |v )?3(?: 0)?", 45, 0.9),
     Rule("public-domain", "domain", "(?:dedicated|released|placed) (?:in)?to the public domain", 40, 0.8),
     Rule("proprietary", "reserved", "all rights reserved", 90, 0.3),
     Rule("proprietary", "confidential", "proprietary and confidential", 70, 0.6),
@@ -124,13 +127,13 @@ SENTENCES = (
 
 @cache
 def signature_rules() -> tuple[Rule, ...]:
-    """All rules in order: licence sentences, and each form for each licence name."""
+    """All rules in order: licence sentences, and each form for each licence name; of equals, labels with a version first."""
     named = [
         Rule(label, keyword or gate, form.format(name=name, spdx=spdx), priority, score)
         for label, name, spdx, keyword in NAMES
         for form, gate, priority, score in FORMS
     ]
-    return tuple(sorted((*SENTENCES, *named), key=lambda rule: (rule.priority, rule.label)))
+    return tuple(sorted((*SENTENCES, *named), key=lambda rule: (rule.priority, "-" not in rule.label, rule.label)))
 
 
 class LicenseScanner:
