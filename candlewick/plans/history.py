@@ -255,15 +255,9 @@ def all_ticker_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_ticker_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Close correlation estimates for ticker pairs with at least 60 common valid days.
+    """Close correlation of every ticker pair that shares a day, where a small error is accepted.
 
-    Same blocked Gram computation as :func:`all_ticker_correlation` in single
-    precision: half the memory and shuffle volume, about seven significant
-    digits, far inside the 0.05 tolerance the estimate promises.
+    Double precision costs hardly more than single precision here, and keeps
+    correlations whose spread is small beside their distance from the mean.
     """
-    pairs = correlation.pairwise_correlation(
-        _whole_table_series(TableSet(spark, folder)), ["_all"], "date", single_precision=True
-    )
-    return pairs.where(F.col("n") >= 60).select(
-        "ticker_a", "ticker_b", F.col("corr").alias("corr_estimate")
-    )
+    return all_ticker_correlation(spark, folder).select("ticker_a", "ticker_b", F.col("corr").alias("corr_estimate"))

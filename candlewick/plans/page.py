@@ -11,9 +11,9 @@ current bars, and every per-stock window or aggregate is keyed by
 The range join: a request covers a few calendar years, so it is exploded
 into one row per year its range touches and equi-joined to the bars on
 ``(ticker, year)``; the exact ``[start_date, end_date)`` test is a filter
-after the join.  Pairs outside the request's years are never formed, and a
-heavily requested symbol is spread over one join key per year (adaptive
-execution splits what is still skewed).
+after the join.  Pairs outside the request's years are never formed.  Where many
+requests name one symbol and year, they are dealt over several keys, and the
+symbol's bars of that year are copied to each.
 
 Each job takes ``(spark, folder)`` and returns a lazy DataFrame.
 """
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.calendar import page_period_key
@@ -39,6 +39,8 @@ MEASURES = ("open", "high", "low", "close", "volume")
 PAGE_ROW_CAP = 2000
 PREVIEW_ROWS = 40
 TOP_RETURNS = 5
+#: Requests for one symbol and year that are joined with its bars under one key.
+REQUESTS_PER_KEY = 64
 
 
 def request_bars(
@@ -57,18 +59,16 @@ def request_bars(
     """
     years = F.sequence(F.year("start_date"), F.year(F.date_sub("end_date", 1)))
     extra = [c for c in ("start_date", "end_date") if c not in keys]
-    # The request side is tiny but the join multiplies it into every bar it
-    # covers: spread it over the session's shuffle partitions on the join
-    # keys so the expansion runs in parallel (a sort-merge join reuses this
-    # partitioning; a broadcast of the bars probes it partition by partition).
+    # The request side is tiny, but the join multiplies it into every bar it covers.
     parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    r = requests.select(
-        *keys, F.col(symbol_col).alias("ticker"), *extra, *carry,
-        F.explode(years).alias("_yr"),
-    ).repartition(parts, "ticker", "_yr")
-    b = bars.select("ticker", *BAR_VALUES, F.year("date").alias("_yr"))
+    r = requests.select(*keys, F.col(symbol_col).alias("ticker"), *extra, *carry, F.explode(years).alias("_yr"))
+    asked = r.groupBy("ticker", "_yr").agg(F.ceil(F.count("*") / REQUESTS_PER_KEY).cast("int").alias("_parts"))
+    r = r.join(asked, ["ticker", "_yr"]).withColumn("_part", F.pmod(F.xxhash64(*keys), "_parts").cast("int"))
+    r = r.drop("_parts").repartition(parts, "ticker", "_yr", "_part")
+    b = bars.select("ticker", *BAR_VALUES, F.year("date").alias("_yr")).join(asked, ["ticker", "_yr"])
+    b = b.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
     in_range = (F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date"))
-    return r.join(b, ["ticker", "_yr"]).where(in_range).select(
+    return r.join(b, ["ticker", "_yr", "_part"]).where(in_range).select(
         *keys, "ticker", *BAR_VALUES, *carry
     )
 
@@ -218,6 +218,13 @@ def request_periodic_returns_section(page: Page) -> DataFrame:
     )
 
 
+def request_top_periods_section(page: Page) -> DataFrame:
+    """Per request: its periods ranked by return, best first; periods without a return come last."""
+    order = Window.partitionBy("request_id").orderBy(F.col("return_pct").desc_nulls_last(), "period")
+    ranked = request_periodic_returns_section(page).withColumn("rank", F.row_number().over(order))
+    return ranked.select("request_id", "rank", "period", "return_pct")
+
+
 # --- correlations tab ----------------------------------------------------------
 
 
@@ -346,6 +353,7 @@ request_top_daily_returns = _job(request_top_daily_returns_section, request_top_
 request_period_averages = _job(request_period_averages_section, request_period_averages_section.__doc__)
 request_candles = _job(request_candles_section, request_candles_section.__doc__)
 request_periodic_returns = _job(request_periodic_returns_section, request_periodic_returns_section.__doc__)
+request_top_periods = _job(request_top_periods_section, request_top_periods_section.__doc__)
 request_best_ticker = _job(request_best_ticker_section, request_best_ticker_section.__doc__)
 request_column_correlation = _job(request_column_correlation_section, request_column_correlation_section.__doc__)
 pair_close_alignment = _job(pair_close_alignment_section, pair_close_alignment_section.__doc__)

@@ -62,8 +62,8 @@ def read_bar_downloads(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per ``(download_id, line_no)``: a line that landed twice counts once."""
-    return raw.dropDuplicates(["download_id", "line_no"])
+    """One row per ``(download_id, line_no)``: a line that landed twice is the same in all columns and counts once."""
+    return raw.distinct()
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:

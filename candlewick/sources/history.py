@@ -46,20 +46,14 @@ def current_history(history: DataFrame) -> DataFrame:
 
     Returns ``ticker, date, open, high, low, close, volume, loaded_at`` with
     NaN measures turned into null.  Rows sharing symbol, day and load time
-    are copies, so any of them may win a tie.  The aggregate combines
-    map-side, so repeated loads shrink before they are shuffled.
+    are copies, so any of them may win a tie.  One aggregate per measure keeps
+    this a hash aggregate, which combines repeated loads before the shuffle.
     """
-    latest = F.max_by(F.struct(*MEASURES, "loaded_at"), F.col("loaded_at"))
-    return (
-        history.groupBy(F.col("symbol").alias("ticker"), F.col("trade_date").alias("date"))
-        .agg(latest.alias("w"))
-        .select(
-            "ticker",
-            "date",
-            *[nan_to_null(F.col(f"w.{m}")).alias(m) for m in MEASURES],
-            F.col("w.loaded_at").alias("loaded_at"),
-        )
+    latest = [F.max_by(m, "loaded_at").alias(m) for m in MEASURES]
+    bars = history.groupBy(F.col("symbol").alias("ticker"), F.col("trade_date").alias("date")).agg(
+        *latest, F.max("loaded_at").alias("loaded_at")
     )
+    return bars.select("ticker", "date", *[nan_to_null(F.col(m)).alias(m) for m in MEASURES], "loaded_at")
 
 
 def current_bars(history: DataFrame) -> DataFrame:

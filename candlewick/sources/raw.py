@@ -25,17 +25,25 @@ MEASURES = ("open", "high", "low", "close", "adj_close", "volume")
 _TUPLE_LABEL = re.compile(r"^\(\s*'([^']*)'\s*,")
 
 
-def canonical_name(label: str) -> str | None:
-    """Canonical bar column for a downloaded label, or None when it is not a bar column."""
+def shared_ticker(labels: list[str]) -> str | None:
+    """The ticker that ends every measure's label, as in ``Close_AAPL``; None if there is no such ticker."""
+    keys = {label.strip().lower() for label in labels} - {"adj_close"}
+    found = {(m, key[len(m) + 1 :]) for key in keys for m in CANONICAL if m != "date" and key.startswith(f"{m}_")}
+    tickers = {ticker for _, ticker in found}
+    if len(tickers) == 1 and len(found) > 1 and not keys & (CANONICAL.keys() - {"date"}):
+        return tickers.pop()
+    return None
+
+
+def canonical_name(label: str, ticker: str | None = None) -> str | None:
+    """Canonical bar column for a downloaded label, or None when it is not a bar column.
+
+    ``ticker`` is the suffix that the frame's measures share.  Any other label that
+    only begins like a measure is a column of its own.
+    """
     m = _TUPLE_LABEL.match(label)
-    first = m.group(1) if m else label
-    key = first.strip().lower()
-    if key in CANONICAL:
-        return CANONICAL[key]
-    head = key.split("_")[0]
-    if head == "adj" and key.startswith("adj_close"):
-        return "adj_close"
-    return CANONICAL.get(head)
+    key = (m.group(1) if m else label).strip().lower()
+    return CANONICAL.get(key.removesuffix(f"_{ticker}") if ticker and not m else key)
 
 
 def normalize_columns(raw: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
@@ -43,12 +51,8 @@ def normalize_columns(raw: DataFrame, mapping: dict[str, str] | None = None) ->
 
     ``mapping`` overrides the automatic choice for given labels.
     """
-    mapping = mapping or {}
-    cols = []
-    for c in raw.columns:
-        target = mapping.get(c) or canonical_name(c) or c
-        cols.append(F.col(f"`{c}`").alias(target))
-    return raw.select(*cols)
+    mapping, ticker = mapping or {}, shared_ticker(raw.columns)
+    return raw.select(*(F.col(f"`{c}`").alias(mapping.get(c) or canonical_name(c, ticker) or c) for c in raw.columns))
 
 
 def tag_ticker(raw: DataFrame, ticker: str | Column) -> DataFrame:

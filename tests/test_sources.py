@@ -114,3 +114,10 @@ def test_raw_frame_normalisation(spark):
     assert [r["date"] for r in bars] == [D(2021, 2, 1), D(2021, 2, 2), D(2021, 2, 3)]
     assert bars[1]["open"] is None and bars[2]["close"] is None and bars[0]["volume"] == 100.0
     assert bars[0]["note"] == "x"
+
+
+def test_labels_that_only_begin_like_a_measure_stay(spark):
+    raw = spark.createDataFrame([("2024-01-02", "1", "2", "3")], ["Date", "Open", "Open_Interest", "Volume_Weighted"])
+    assert normalize_columns(raw).columns == ["date", "open", "Open_Interest", "Volume_Weighted"]
+    raw = spark.createDataFrame([("2024-01-02", "1", "2", "3")], ["Date", "Open_AAA", "Close_AAA", "Note"])
+    assert normalize_columns(raw).columns == ["date", "open", "close", "Note"]
