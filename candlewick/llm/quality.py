@@ -29,36 +29,38 @@ CONSISTENCY = 2.457
 FARTHEST = 30.66
 
 
-def repeated_words(words: Column) -> Column:
-    """How many of ``words`` stand in a three-word window that is found twice or more."""
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda x, i: F.xxhash64(x, words[i + 1], words[i + 2]))
+def with_repeated_words(counted: DataFrame) -> DataFrame:
+    """Add n_repeat_words: how many of ``_words`` stand in a three-word window that is found twice or more.
 
-    def covered(windows: Column) -> Column:
-        placed = F.array_sort(F.transform(windows, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
-        after = F.slice(placed, 2, F.size(placed))
-        before = F.concat(F.array(F.struct(F.lit(None).cast("long").alias("x"), F.lit(-1).alias("i"))), placed)
-        near = F.arrays_zip(placed.alias("own"), before.alias("before"), after.alias("after"))
-        again = F.filter(near, lambda y: (y["own"]["x"] == y["before"]["x"]) | (y["own"]["x"] == y["after"]["x"]))
-        places = F.array_sort(F.transform(again, lambda y: y["own"]["i"]))
-        total = lambda state, i: F.struct((state["n"] + F.least(F.lit(3), i + 3 - state["end"])).alias("n"), (i + 3).alias("end"))
-        return F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), total, lambda state: state["n"])
-
-    return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(covered(windows)).cast("long")
+    Each array has a column of its own, so that it is made once for each text.
+    Most texts repeat no window and need no sorting.
+    """
+    first = F.slice("_words", 1, F.greatest(F.size("_words") - 2, F.lit(0)))
+    windows = F.transform(first, lambda x, i: F.xxhash64(x, F.col("_words")[i + 1], F.col("_words")[i + 2]))
+    placed = F.sort_array(F.transform("_windows", lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
+    before = F.concat(F.array(F.struct(F.lit(None).cast("long").alias("x"), F.lit(-1).alias("i"))), "_placed")
+    near = F.arrays_zip(F.col("_placed").alias("own"), before.alias("before"), F.slice("_placed", 2, F.size("_placed")).alias("after"))
+    again = F.filter(near, lambda y: (y["own"]["x"] == y["before"]["x"]) | (y["own"]["x"] == y["after"]["x"]))
+    places = F.sort_array(F.transform(again, lambda y: y["own"]["i"]))
+    total = lambda state, i: F.struct((state["n"] + F.least(F.lit(3), i + 3 - state["end"])).alias("n"), (i + 3).alias("end"))
+    covered = F.aggregate(places, F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), total, lambda state: state["n"])
+    counted = counted.withColumn("_windows", windows)
+    counted = counted.withColumn("_placed", F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), placed))
+    return counted.withColumn("n_repeat_words", F.when(F.col("_placed").isNull(), 0).otherwise(covered).cast("long")).drop("_windows", "_placed")
 
 
 def text_counts(documents: DataFrame) -> DataFrame:
     """``documents`` with the COUNTS columns; a null text has no words, and equal columns are replaced."""
     text = F.coalesce("text", F.lit(""))
-    words = F.filter(F.split(text, f"[{SPACES}]+"), lambda x: x != "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{SPACES}]"))
-    counted = documents.withColumn("_words", words)
-    return counted.withColumns({
+    counted = documents.withColumn("_words", F.array_remove(F.split(text, f"[{SPACES}]+"), "")).withColumn("_lines", lines)
+    counted = counted.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, "[#*$%&|<>]", ""))).cast("long"),
-        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("_words")),
-    }).drop("_words")
+        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+    })
+    return with_repeated_words(counted).drop("_words", "_lines")
 
 
 def base_failed() -> Column:
@@ -124,7 +126,7 @@ def robust_estimates(vectors: DataFrame, keys: list[str], least: int = 20, steps
     return spark.read.parquet(f"{path}/{steps}").groupBy(keys).agg(best.alias("_best")).select(*keys, "_best.*")
 
 
-def judge_quality(documents: DataFrame) -> DataFrame:
+def judge_quality(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """``documents`` with the COUNTS columns, base_failed and kept.
 
     A document that fails the fixed bounds is rejected, and so is one whose
@@ -136,7 +138,8 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     spark, path = documents.sparkSession, work_dir(documents.sparkSession, "quality")
     keys = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("\0")) for name in ("lang", "source")}
     counted = text_counts(documents.drop("base_failed", "kept")).withColumn("base_failed", base_failed())
-    counted.withColumns(keys | statistic_vector()).write.parquet(path)
+    counted = counted.withColumns(keys | statistic_vector())
+    (counted if keep_text else counted.drop("text")).write.parquet(path)
     table = spark.read.parquet(path)
     estimates = robust_estimates(table.where(~F.col("base_failed")).select(*keys, "_x0", "_x1", "_x2"), [*keys])
     near = F.coalesce(squared_distance() <= FARTHEST * CONSISTENCY, F.lit(True))
@@ -146,5 +149,5 @@ def judge_quality(documents: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts of every document, whether it fails the fixed bounds, and whether it is kept."""
-    judged = judge_quality(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source"))
+    judged = judge_quality(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source"), keep_text=False)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept")
