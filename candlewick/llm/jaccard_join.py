@@ -174,17 +174,20 @@ def link_groups(documents: DataFrame) -> DataFrame:
     known = documents.where("doc_id is not null")
 
     # Lists with one set only say nothing; the others go to a table.
-    bits = min(max(sets.count().bit_length() + 2, 12), 26)
+    bits = min(max(sets.count().bit_length() + 4, 12), 26)
     in_list = Window.partitionBy("token")
-    lists = rare_shingles(known, bits).withColumns({"pivot": F.min(F.struct("node", "size")).over(in_list), "last": F.max("node").over(in_list)})
+    lists = rare_shingles(known, bits).repartition("token").dropDuplicates(["token", "node"])
+    lists = lists.withColumns({"pivot": F.min(F.struct("node", "size")).over(in_list), "last": F.max("node").over(in_list)})
     lists.where("pivot.node <> last").select("token", "node", "size", "pivot").write.parquet(f"{path}/lists")
-    index = spark.read.parquet(f"{path}/lists").dropDuplicates(["token", "node"])
-    index.groupBy("node").agg(F.collect_set("token").alias("tokens")).write.parquet(f"{path}/entries")
+    index = spark.read.parquet(f"{path}/lists")
+    index.groupBy("node", "size").agg(F.collect_list("token").alias("tokens")).write.parquet(f"{path}/entries")
     entries = spark.read.parquet(f"{path}/entries")
 
     near = lambda a, b: enough(F.least(a, b), F.col(a), F.col(b))
-    pairs = index.select(F.col("node").alias("a"), F.col("pivot.node").alias("b"), F.col("size").alias("size_a"), F.col("pivot.size").alias("size_b"))
-    compared(pairs.where("a <> b").where(near("size_a", "size_b")).distinct(), entries, documents, texts).write.parquet(f"{path}/answers/turn=0")
+
+    def pairs_with(lists: DataFrame, other: str) -> DataFrame:
+        pairs = lists.select(F.col("node").alias("a"), F.col(f"{other}.node").alias("b"), F.col("size").alias("size_a"), F.col(f"{other}.size").alias("size_b"))
+        return pairs.where("a <> b").where(near("size_a", "size_b")).distinct()
 
     def answers() -> DataFrame:
         return spark.read.parquet(f"{path}/answers")
@@ -192,34 +195,31 @@ def link_groups(documents: DataFrame) -> DataFrame:
     def linked() -> DataFrame:
         return answers().where(enough(F.col("shared"), F.col("size_a"), F.col("size_b")))
 
+    def open_lists(turn: int) -> DataFrame:
+        """Index entries with what is known by now of their set (own) and of the pivot, for lists of more than one component."""
+        groups = connected_components(linked(), rounds=2)
+        own = entries.join(groups, "node", "left").withColumn("own", F.coalesce("component", "node"))
+        placed = own.select("node", "size", "own", F.size("tokens").alias("entries"), F.explode("tokens").alias("token"))
+        other = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "size", "own")).over(in_list)
+        pivot = F.min(F.struct("node", "size", "own")).over(in_list)
+        return placed.withColumns({"low": F.min("own").over(in_list), "high": F.max("own").over(in_list), "other": other, "pivot": pivot}).where("low <> high")
+
     # Sets that missed their pivot's component get others, while lists within one component drop out.
-    groups = connected_components(linked())
+    compared(pairs_with(index, "pivot"), entries, documents, texts).write.parquet(f"{path}/answers/turn=0")
     for turn in range(1, TURNS):
-        own = F.coalesce("component", "node")
-        placed = index.drop("own").join(groups, "node", "left").withColumn("own", own).drop("component")
-        other = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "size", "own")).over(in_list)
-        placed = placed.withColumns({"low": F.min("own").over(in_list), "high": F.max("own").over(in_list), "other": other})
-        placed.where("low <> high").drop("low", "high").write.parquet(f"{path}/open/{turn}")
-        index = spark.read.parquet(f"{path}/open/{turn}")
-        pairs = index.where("own <> other.own").select(F.col("node").alias("a"), F.col("other.node").alias("b"), F.col("size").alias("size_a"), F.col("other.size").alias("size_b"))
-        pairs = pairs.where(near("size_a", "size_b")).distinct().join(answers().select("a", "b"), ["a", "b"], "left_anti")
+        pairs = pairs_with(open_lists(turn).where("own <> other.own"), "other").join(answers().select("a", "b"), ["a", "b"], "left_anti")
         compared(pairs, entries, documents, texts).write.parquet(f"{path}/answers/turn={turn}")
-        groups = connected_components(linked())
-        index = index.drop("other")
 
     # What is left: sets outside their pivot's component, against the rest of the list.
-    nodes = entries.select("node", F.size("tokens").alias("entries")).join(groups, "node", "left")
-    nodes = nodes.select("node", "entries", F.coalesce("component", "node").alias("own"))
-    heads = nodes.select(F.col("node").alias("pivot_node"), F.col("own").alias("head"))
-    placed = index.drop("own").withColumn("pivot_node", F.col("pivot.node")).join(nodes, "node").join(heads, "pivot_node")
     first = answers().where("turn = 0").select(F.col("a").alias("node"), F.col("b").alias("pivot_node"), "shared")
-    placed = placed.join(first, ["node", "pivot_node"], "left").withColumn(
+    placed = open_lists(TURNS).withColumns({"pivot_node": F.col("pivot.node"), "head": F.col("pivot.own")}).join(first, ["node", "pivot_node"], "left").withColumn(
         "shared", F.when(F.col("node") == F.col("pivot_node"), F.col("size")).otherwise(F.col("shared"))
     )
     # A block holds sizes within a factor of 4/3, so links stay in a block or reach the next one.
     block = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9).cast("int")
     fields = ["node", "size", "entries", "own", "head", "shared"]
-    placed = placed.select("token", *fields, block.alias("block"))
+    placed.select("token", *fields, block.alias("block")).write.parquet(f"{path}/open")
+    placed = spark.read.parquet(f"{path}/open")
     outside = placed.where("own <> head").withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
     side = lambda frame, name: frame.select("token", "block", *(F.col(x).alias(f"{x}_{name}") for x in fields))
     room = F.least(F.col("shared_b") + F.col("size_a") - F.col("shared_a"), F.col("shared_a") + F.col("size_b") - F.col("shared_b"))
@@ -227,7 +227,10 @@ def link_groups(documents: DataFrame) -> DataFrame:
     left = side(outside, "a").join(side(placed, "b"), ["token", "block"]).where("own_a <> own_b and (own_b = head_b or node_a < node_b)")
     left = left.where(near("size_a", "size_b") & enough(most, F.col("size_a"), F.col("size_b")))
     left = left.where(F.coalesce(enough(room, F.col("size_a"), F.col("size_b")), F.lit(True)))
-    left = left.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), F.when(F.col("node_a") < F.col("node_b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"), F.when(F.col("node_a") < F.col("node_b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b")).distinct()
+    ordered = lambda x, y: F.when(F.col("node_a") < F.col("node_b"), F.col(x)).otherwise(F.col(y))
+    left = left.select(
+        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), ordered("size_a", "size_b").alias("size_a"), ordered("size_b", "size_a").alias("size_b")
+    ).distinct()
     tested = answers().select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = compared(left.join(tested, ["a", "b"], "left_anti"), entries, documents, texts)
     links = linked().select("a", "b").union(more.where(enough(F.col("shared"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
