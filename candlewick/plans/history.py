@@ -16,7 +16,7 @@ from candlewick.operators import correlation, periods, profile, series, topk
 from candlewick.operators.filters import scan_bars as scan_bar_range
 from candlewick.operators.filters import watchlist_bars as restrict_to_watchlists
 from candlewick.operators.ranking import best_per_group
-from candlewick.plans.tables import TableSet
+from candlewick.plans.tables import TableSet, work_dir
 from candlewick.sources import downloads as dl
 from candlewick.sources.requests import DEFAULT_END, DEFAULT_START, validate_requests
 from candlewick.sources.watchlists import DEFAULT_WATCHLIST
@@ -24,7 +24,6 @@ from candlewick.sources.watchlists import DEFAULT_WATCHLIST
 BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
 
 
-
 # --- raw downloads -----------------------------------------------------------
 
 
@@ -33,9 +32,11 @@ def typed_download_bars(spark: SparkSession, folder: str) -> DataFrame:
     return dl.typed_download_bars(TableSet(spark, folder).downloads()).select(*dl.TYPED_COLUMNS)
 
 
-def reject_download_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Downloaded lines whose date cannot be read, with the reason."""
-    return dl.rejected_download_lines(TableSet(spark, folder).downloads())
+def reject_download_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Downloaded lines whose date cannot be read, with the reason, written to ``<root>/quarantine`` and read back."""
+    path = (root or work_dir(spark, "reject_download_rows")) + "/quarantine"
+    dl.rejected_download_lines(TableSet(spark, folder).downloads()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def download_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,9 +61,14 @@ def current_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     return TableSet(spark, folder).current_history()
 
 
-def validate_analysis_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Each request's checks: valid flag, first failed check, normalised grains."""
-    return validate_requests(TableSet(spark, folder).requests())
+def validate_analysis_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each request's checks: valid flag, first failed check, normalised grains.
+
+    Rejected requests are written to ``<root>/quarantine`` with their reason.
+    """
+    checked = validate_requests(TableSet(spark, folder).requests())
+    checked.where(~F.col("valid")).write.parquet((root or work_dir(spark, "validate_analysis_requests")) + "/quarantine")
+    return checked
 
 
 def scan_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.sources.downloads import read_bar_downloads
 from candlewick.sources.history import current_bars, current_history, read_daily_bars
@@ -75,3 +76,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/candlewick/{job}/{uuid.uuid4().hex}"
+
+
+def input_dir(spark: SparkSession, job: str, inputs: list[DataFrame]) -> str:
+    """The folder of ``job`` for the files that ``inputs`` read: the same for every run until a file changes."""
+    parts = []
+    for table in inputs:
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        parts.append(files.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0] or "none")
+    return f"{checkpoint_root(spark)}/candlewick/{job}/{'-'.join(parts)}"

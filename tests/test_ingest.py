@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from candlewick.plans import ingest
+from candlewick.plans import history, ingest
 from candlewick.sinks.versioned import VersionedTable
 from compare import data_root
 
@@ -52,3 +52,36 @@ def test_ingest_writes_quarantine_and_bars(spark, scratch):
     rejected = spark.read.parquet(scratch + "/ingest/quarantine")
     assert set(r["reason"] for r in rejected.select("reason").distinct().collect()) <= {"missing_date", "invalid_date"}
     assert bars.groupBy("ticker", "date").count().where("count > 1").count() == 0
+
+
+def test_merges_take_in_what_was_added_since(spark, scratch):
+    source, folder = os.path.join(data_root(), "sf0.001"), scratch + "/growing"
+    tables = {name: spark.read.parquet(f"{source}/{name}.parquet") for name in ("bar_downloads", "daily_bars")}
+    middle = tables["bar_downloads"].approxQuantile("download_id", [0.5], 0)[0]
+    tables["bar_downloads"].where(f"download_id <= {middle}").write.parquet(f"{folder}/bar_downloads.parquet")
+    tables["daily_bars"].where("month(trade_date) <= 6").write.parquet(f"{folder}/daily_bars.parquet")
+    ingest.upsert_daily_bars(spark, folder, scratch + "/upsert")
+    ingest.resume_bar_ingest(spark, folder, scratch + "/resume", ranges=2, stop_after=1)
+    tables["bar_downloads"].where(f"download_id > {middle}").write.mode("append").parquet(f"{folder}/bar_downloads.parquet")
+    tables["daily_bars"].where("month(trade_date) > 6").write.mode("append").parquet(f"{folder}/daily_bars.parquet")
+    fresh = rows(ingest.upsert_daily_bars(spark, source, scratch + "/fresh"))
+    assert rows(ingest.upsert_daily_bars(spark, folder, scratch + "/upsert")) == fresh
+    assert rows(ingest.resume_bar_ingest(spark, folder, scratch + "/resume", ranges=2)) == fresh
+
+
+def test_repeated_call_goes_on_where_it_stopped(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    first = ingest.resume_bar_ingest(spark, folder, ranges=3, stop_after=1)
+    again = ingest.resume_bar_ingest(spark, folder, ranges=3)
+    root = lambda df: df.inputFiles()[0].split("/bars/")[0]
+    assert root(first) == root(again)
+
+
+def test_rejects_are_written_with_their_reason(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    lines = history.reject_download_rows(spark, folder, scratch + "/lines")
+    assert rows(lines) == rows(spark.read.parquet(scratch + "/lines/quarantine")) and lines.count()
+    checked = history.validate_analysis_requests(spark, folder, scratch + "/requests")
+    written = spark.read.parquet(scratch + "/requests/quarantine")
+    assert written.where("reason is null or valid").count() == 0
+    assert written.count() == checked.where("not valid").count() > 0
