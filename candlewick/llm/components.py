@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from candlewick.plans.tables import work_dir
 
 
-def connected_components(links: DataFrame, rounds: int | None = None) -> DataFrame:
+def near_labels(links: DataFrame) -> DataFrame:
+    """(node, component) in one plan: equal labels mean connected nodes, but a component may have several.
+
+    A node's label is the smallest node that two links lead to, each to the smallest neighbour.
+    """
+    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label"))
+    further = labels.select(F.col("node").alias("label"), F.col("label").alias("component"))
+    return labels.join(further, "label").select("node", "component")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b: long); the component is its smallest node.
 
     Each round gives every node the smallest label around it, then the label of
     that label, so that the number of rounds grows with the logarithm of the
     longest path.  Rounds pass tables, not plans.  No row holds more than one link.
-    After a given number of ``rounds``, equal labels still mean connected nodes, but
-    a component may have several.
     """
     spark, path = links.sparkSession, work_dir(links.sparkSession, "components")
     both = links.where("a <> b").select("a", "b").union(links.where("a <> b").select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -30,5 +39,5 @@ def connected_components(links: DataFrame, rounds: int | None = None) -> DataFra
         jump = labels.select(F.col("node").alias("label"), F.col("component").alias("further"))
         lower.join(jump, "label").select("node", F.least("label", "further").alias("component"), "old").write.parquet(f"{path}/{step + 1}")
         step += 1
-        if step == rounds or spark.read.parquet(f"{path}/{step}").where("component <> old").isEmpty():
+        if spark.read.parquet(f"{path}/{step}").where("component <> old").isEmpty():
             return spark.read.parquet(f"{path}/{step}").select("node", "component")

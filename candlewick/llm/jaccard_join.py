@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlewick.llm.components import connected_components
+from candlewick.llm.components import connected_components, near_labels
 from candlewick.llm.text_arrays import NON_SPACE, Words, mixed, shingles, signed, slices
 from candlewick.plans.tables import work_dir
 
@@ -42,7 +42,8 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
         hashes = words.hashes()
         grams = shingles(hashes, WORDS)
         for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-            yield np.unique(grams[a : b - WORDS + 1]) if b - a >= WORDS else shingles(hashes[a:b], max(b - a, 1))
+            values = np.sort(grams[a : b - WORDS + 1]) if b - a >= WORDS else shingles(hashes[a:b], max(b - a, 1))
+            yield values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
 
 def set_name(values: np.ndarray) -> int:
@@ -102,6 +103,35 @@ def rare_shingles(documents: DataFrame, bits: int) -> DataFrame:
     return documents.select("text").mapInArrow(prefixes, "token long, node long, size int")
 
 
+def shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lists with several sets, each entry once and with the first set of its list, the pivot.
+
+    Entries (token, node, size) come in order of token and node.  Between batches,
+    only the pivot of the last list is held, so a list can have any length.
+    """
+    pivot, given, last = None, False, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        token, node, size = (x.to_numpy() for x in batch.columns)
+        follows = pivot is not None and token[0] == pivot[0]
+        new = np.append(not follows, token[1:] != token[:-1])
+        fresh = new | np.append(not follows or node[0] != last, node[1:] != node[:-1])
+        last, token, node, size, new = node[-1], token[fresh], node[fresh], size[fresh], new[fresh]
+        if follows:
+            token, node, size, new = (np.append(np.array(x, y.dtype), y) for x, y in zip((*pivot, True), (token, node, size, new)))
+        first = np.flatnonzero(new)
+        lengths = np.diff(np.append(first, len(token)))
+        heads = np.repeat(first, lengths)
+        shown = np.repeat(lengths > 1, lengths)
+        shown[0] &= not (follows and given)
+        given = bool(lengths[-1] > 1) or (follows and given and len(first) == 1)
+        pivot = (token[first[-1]], node[first[-1]], size[first[-1]])
+        yield pa.RecordBatch.from_pydict({
+            "token": token[shown], "node": node[shown], "size": size[shown], "pivot_node": node[heads[shown]], "pivot_size": size[heads[shown]]
+        })
+
+
 def named_sets(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, node) of each row; node is null for an empty set."""
 
@@ -176,9 +206,9 @@ def link_groups(documents: DataFrame) -> DataFrame:
     # Lists with one set only say nothing; the others go to a table.
     bits = min(max(sets.count().bit_length() + 4, 12), 26)
     in_list = Window.partitionBy("token")
-    lists = rare_shingles(known, bits).repartition("token").dropDuplicates(["token", "node"])
-    lists = lists.withColumns({"pivot": F.min(F.struct("node", "size")).over(in_list), "last": F.max("node").over(in_list)})
-    lists.where("pivot.node <> last").select("token", "node", "size", "pivot").write.parquet(f"{path}/lists")
+    lists = rare_shingles(known, bits).repartition("token").sortWithinPartitions("token", "node")
+    lists = lists.mapInArrow(shared_lists, "token long, node long, size int, pivot_node long, pivot_size int")
+    lists.select("token", "node", "size", F.struct(F.col("pivot_node").alias("node"), F.col("pivot_size").alias("size")).alias("pivot")).write.parquet(f"{path}/lists")
     index = spark.read.parquet(f"{path}/lists")
     index.groupBy("node", "size").agg(F.collect_list("token").alias("tokens")).write.parquet(f"{path}/entries")
     entries = spark.read.parquet(f"{path}/entries")
@@ -197,7 +227,7 @@ def link_groups(documents: DataFrame) -> DataFrame:
 
     def open_lists(turn: int) -> DataFrame:
         """Index entries with what is known by now of their set (own) and of the pivot, for lists of more than one component."""
-        groups = connected_components(linked(), rounds=2)
+        groups = near_labels(linked())
         own = entries.join(groups, "node", "left").withColumn("own", F.coalesce("component", "node"))
         placed = own.select("node", "size", "own", F.size("tokens").alias("entries"), F.explode("tokens").alias("token"))
         other = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "size", "own")).over(in_list)
