@@ -32,7 +32,7 @@ PERCENT = 75
 #: As many document ids as are sent to all tasks at once, 16 bytes each; beyond, they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: Rounds of comparison with pivots before the remaining pairs of a list are compared.
-TURNS = 3
+TURNS = 2
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -175,19 +175,20 @@ def compared(pairs: DataFrame, entries: DataFrame, documents: DataFrame, texts:
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     found = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text")
-    side = lambda name: found.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
 
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, shared = batch["a"].to_pylist(), batch["b"].to_pylist(), []
-            for i, (x, y) in enumerate(zip(shingle_sets(batch["text_a"]), shingle_sets(batch["text_b"]))):
+            for row, _, offsets in slices(batch["text"]):
+                part = batch.slice(row, len(offsets) - 1)
                 # Where ids repeat, a row can hold another text of the same id.
-                same = set_name(x) == a[i] and set_name(y) == b[i]
-                shared.append(len(np.intersect1d(x, y, assume_unique=True)) if same else None)
-            yield pa.RecordBatch.from_pydict({name: batch[name] for name in ("a", "b", "size_a", "size_b")} | {"shared": pa.array(shared, pa.int32())})
+                held = [(node, values) for node, values in zip(part["node"].to_pylist(), shingle_sets(part["text"])) if len(values) and set_name(values) == node]
+                ends = np.cumsum([0, *(len(values) for _, values in held)])
+                members = signed(np.concatenate([np.zeros(0, np.uint64), *(values for _, values in held)]))
+                yield pa.RecordBatch.from_pydict({"node": pa.array([node for node, _ in held], pa.int64()), "members": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), members)})
 
-    joined = close.join(side("a"), "a").join(side("b"), "b")
-    return joined.mapInArrow(common, "a long, b long, size_a int, size_b int, shared int").where("shared is not null")
+    members = found.mapInArrow(whole_sets, "node long, members array<long>")
+    side = lambda name: members.select(F.col("node").alias(name), F.col("members").alias(f"members_{name}"))
+    return close.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", F.size(F.array_intersect("members_a", "members_b")).alias("shared"))
 
 
 def link_groups(documents: DataFrame) -> DataFrame:
@@ -225,9 +226,8 @@ def link_groups(documents: DataFrame) -> DataFrame:
     def linked() -> DataFrame:
         return answers().where(enough(F.col("shared"), F.col("size_a"), F.col("size_b")))
 
-    def open_lists(turn: int) -> DataFrame:
-        """Index entries with what is known by now of their set (own) and of the pivot, for lists of more than one component."""
-        groups = near_labels(linked())
+    def open_lists(turn: int, groups: DataFrame) -> DataFrame:
+        """Index entries with what ``groups`` says of their set (own) and of the pivot, for lists of more than one component."""
         own = entries.join(groups, "node", "left").withColumn("own", F.coalesce("component", "node"))
         placed = own.select("node", "size", "own", F.size("tokens").alias("entries"), F.explode("tokens").alias("token"))
         other = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "size", "own")).over(in_list)
@@ -237,12 +237,13 @@ def link_groups(documents: DataFrame) -> DataFrame:
     # Sets that missed their pivot's component get others, while lists within one component drop out.
     compared(pairs_with(index, "pivot"), entries, documents, texts).write.parquet(f"{path}/answers/turn=0")
     for turn in range(1, TURNS):
-        pairs = pairs_with(open_lists(turn).where("own <> other.own"), "other").join(answers().select("a", "b"), ["a", "b"], "left_anti")
+        pairs = pairs_with(open_lists(turn, near_labels(linked())).where("own <> other.own"), "other").join(answers().select("a", "b"), ["a", "b"], "left_anti")
         compared(pairs, entries, documents, texts).write.parquet(f"{path}/answers/turn={turn}")
 
     # What is left: sets outside their pivot's component, against the rest of the list.
     first = answers().where("turn = 0").select(F.col("a").alias("node"), F.col("b").alias("pivot_node"), "shared")
-    placed = open_lists(TURNS).withColumns({"pivot_node": F.col("pivot.node"), "head": F.col("pivot.own")}).join(first, ["node", "pivot_node"], "left").withColumn(
+    groups = connected_components(linked())
+    placed = open_lists(TURNS, groups).withColumns({"pivot_node": F.col("pivot.node"), "head": F.col("pivot.own")}).join(first, ["node", "pivot_node"], "left").withColumn(
         "shared", F.when(F.col("node") == F.col("pivot_node"), F.col("size")).otherwise(F.col("shared"))
     )
     # A block holds sizes within a factor of 4/3, so links stay in a block or reach the next one.
@@ -263,7 +264,7 @@ def link_groups(documents: DataFrame) -> DataFrame:
     ).distinct()
     tested = answers().select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = compared(left.join(tested, ["a", "b"], "left_anti"), entries, documents, texts)
-    links = linked().select("a", "b").union(more.where(enough(F.col("shared"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more.where(enough(F.col("shared"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
 
     classes = sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = classes.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
