@@ -554,6 +554,60 @@ WHERE ur = 1"""
 # Stopping and restarting the merge must not change what one full run writes.
 RESUME_BAR_INGEST_SQL = UPSERT_DAILY_BARS_SQL
 
+# --- upkeep --------------------------------------------------------------------
+
+# Every needed day is listed, then runs of consecutive days are found.
+PLAN_SYMBOL_DOWNLOADS_SQL = _with(CHECKED_REQUESTS_CTE, """needs AS (
+  SELECT request_id, symbol AS ticker, start_date, end_date FROM vreq
+  UNION SELECT request_id, pair_a, start_date, end_date FROM vreq WHERE pair_a <> pair_b
+  UNION SELECT request_id, pair_b, start_date, end_date FROM vreq WHERE pair_a <> pair_b
+  UNION SELECT r.request_id, w.symbol, r.start_date, r.end_date FROM vreq r JOIN watchlists w USING (watchlist_id)
+)""", """days AS (
+  SELECT DISTINCT ticker, CAST(unnest(generate_series(start_date, end_date - 1, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT DISTINCT ticker, start_date, end_date FROM needs WHERE ticker IS NOT NULL)
+)""", """runs AS (
+  SELECT ticker, min(day) AS start_date, max(day) + 1 AS end_date
+  FROM (SELECT *, day - CAST(row_number() OVER (PARTITION BY ticker ORDER BY day) AS INTEGER) AS run FROM days)
+  GROUP BY ticker, run
+)""") + """
+SELECT r.ticker, r.start_date, r.end_date, count(DISTINCT n.request_id) AS n_requests
+FROM runs r JOIN needs n ON n.ticker = r.ticker AND n.start_date >= r.start_date AND n.end_date <= r.end_date
+GROUP BY r.ticker, r.start_date, r.end_date"""
+
+RECONCILE_DOWNLOADS_SQL = _with(BARS_CTE, PARSED_LINES_CTE, _WINNERS_CTE, """days AS (
+  SELECT ticker, date FROM bars UNION SELECT ticker, date FROM winners
+)""") + """
+SELECT d.ticker, count(*) FILTER (w.date IS NULL) AS n_history_only, count(*) FILTER (b.date IS NULL) AS n_download_only,
+  count(*) FILTER (b.date IS NOT NULL AND w.date IS NOT NULL) AS n_shared,
+  count(*) FILTER (b.date IS NOT NULL AND w.date IS NOT NULL AND b.close IS DISTINCT FROM w.close) AS n_close_differs,
+  min(w.close / nullif(b.close, 0)) AS min_close_ratio, max(w.close / nullif(b.close, 0)) AS max_close_ratio
+FROM days d LEFT JOIN bars b USING (ticker, date) LEFT JOIN winners w USING (ticker, date)
+GROUP BY d.ticker"""
+
+REQUEST_OUTDATED_RESULTS_SQL = _with(BARS_CTE, CHECKED_REQUESTS_CTE, REQUEST_BARS_CTE, """past AS (
+  SELECT r.request_id, d.trade_date AS date, max(d.loaded_at) AS loaded_at
+  FROM vreq r JOIN daily_bars d ON d.symbol = r.symbol AND d.trade_date >= r.start_date AND d.trade_date < r.end_date
+    AND d.loaded_at <= r.requested_at
+  GROUP BY ALL
+)""", """old AS (
+  SELECT DISTINCT p.request_id, p.date, """ + ", ".join(f"CASE WHEN isnan(d.{m}) THEN NULL ELSE d.{m} END AS {m}" for m in MEASURES) + """
+  FROM past p JOIN vreq r USING (request_id)
+  JOIN daily_bars d ON d.symbol = r.symbol AND d.trade_date = p.date AND d.loaded_at = p.loaded_at
+)""", """counts AS (
+  SELECT b.request_id, count(o.date) AS n_then, count(*) AS n_now,
+    count(*) FILTER (o.date IS NOT NULL AND (""" + " OR ".join(f"b.{m} IS DISTINCT FROM o.{m}" for m in MEASURES) + """)) AS n_revised
+  FROM rbars b LEFT JOIN old o USING (request_id, date) GROUP BY b.request_id
+)""") + """
+SELECT request_id, coalesce(n_then, 0) AS n_then, coalesce(n_now, 0) AS n_now, coalesce(n_revised, 0) AS n_revised,
+  coalesce(n_now > n_then OR n_revised > 0, false) AS outdated
+FROM vreq LEFT JOIN counts USING (request_id)"""
+
+UNIVERSE_PERIOD_RETURNS_SQL = _with(BARS_CTE, MEMBERS_CTE, "rets AS (" + _by_grain("bars", "ticker", RANGE_RETURN) + ")") + """
+SELECT m.watchlist_id, c.grain, c.period, m.position, m.ticker, r.return_pct
+FROM (SELECT DISTINCT watchlist_id, grain, period FROM members JOIN rets USING (ticker)) c
+JOIN members m USING (watchlist_id)
+LEFT JOIN rets r ON r.ticker = m.ticker AND r.grain = c.grain AND r.period = c.period"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> reference SQL, for every job whose result SQL can state."""

@@ -49,6 +49,7 @@ def request_bars(
     symbol_col: str = "symbol",
     carry: Sequence[str] = (),
     keys: Sequence[str] = REQ,
+    values: Sequence[str] = BAR_VALUES,
 ) -> DataFrame:
     """Bars of each request row's symbol with ``start_date <= date < end_date``.
 
@@ -65,11 +66,11 @@ def request_bars(
     asked = r.groupBy("ticker", "_yr").agg(F.ceil(F.count("*") / REQUESTS_PER_KEY).cast("int").alias("_parts"))
     r = r.join(asked, ["ticker", "_yr"]).withColumn("_part", F.pmod(F.xxhash64(*keys), "_parts").cast("int"))
     r = r.drop("_parts").repartition(parts, "ticker", "_yr", "_part")
-    b = bars.select("ticker", *BAR_VALUES, F.year("date").alias("_yr")).join(asked, ["ticker", "_yr"])
+    b = bars.select("ticker", *values, F.year("date").alias("_yr")).join(asked, ["ticker", "_yr"])
     b = b.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
     in_range = (F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date"))
     return r.join(b, ["ticker", "_yr", "_part"]).where(in_range).select(
-        *keys, "ticker", *BAR_VALUES, *carry
+        *keys, "ticker", *values, *carry
     )
 
 
