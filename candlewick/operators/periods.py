@@ -80,17 +80,6 @@ def monthly_candles(bars: DataFrame, keys: Sequence[str] = SERIES, volume: str =
     return candles(bars, {"year": F.year("date"), "month": F.month("date")}, keys, volume)
 
 
-def resample(bars: DataFrame, timeframe: str, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The page's candle chart data: ``daily`` returns the bars, ``weekly`` / ``monthly`` candles."""
-    if timeframe == "daily":
-        return bars
-    if timeframe == "weekly":
-        return weekly_candles(bars, keys)
-    if timeframe == "monthly":
-        return monthly_candles(bars, keys)
-    raise ValueError(f"unknown timeframe {timeframe!r}; expected daily, weekly or monthly")
-
-
 def candles_by_grain(
     bars: DataFrame,
     grains: Sequence[str] = ("week", "month"),

@@ -402,6 +402,13 @@ _REQUEST_FEATURES = _with(
 REQUEST_TIME_SERIES_SQL = _REQUEST_FEATURES + """
 SELECT request_id, date, close, daily_change, monthly_change, daily_return, volatility, moving_avg FROM feats"""
 
+REQUEST_ROLLING_VOLATILITY_SQL = _with(BARS_CTE, CHECKED_REQUESTS_CTE, REQUEST_BARS_CTE, f"""rets AS (
+  SELECT b.request_id, b.date, r.ma_window, {_pct("b.close", "b.open")} AS daily_return FROM rbars b JOIN vreq r USING (request_id)
+)""") + """
+SELECT request_id, date, daily_return, stddev_samp(daily_return) OVER (
+  PARTITION BY request_id ORDER BY date ROWS BETWEEN ma_window PRECEDING AND CURRENT ROW) AS rolling_volatility
+FROM rets"""
+
 REQUEST_CHART_SERIES_SQL = _REQUEST_FEATURES + "\nUNION ALL\n".join(
     f"SELECT request_id, date, '{m}' AS metric, {m} AS value FROM feats"
     for m in ("close", "volume", "daily_return", "daily_change", "volatility", "moving_avg")
@@ -554,6 +561,10 @@ WHERE ur = 1"""
 # Stopping and restarting the merge must not change what one full run writes.
 RESUME_BAR_INGEST_SQL = UPSERT_DAILY_BARS_SQL
 
+REQUEST_TOP_PERIODS_SQL = f"""
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY return_pct DESC NULLS LAST, period) AS rank, period, return_pct
+FROM ({REQUEST_PERIODIC_RETURNS_SQL})"""
+
 # --- upkeep --------------------------------------------------------------------
 
 # Every needed day is listed, then runs of consecutive days are found.

@@ -175,6 +175,12 @@ def request_time_series_section(page: Page) -> DataFrame:
     )
 
 
+def request_rolling_volatility_section(page: Page) -> DataFrame:
+    """Per request and bar: same-day return and its rolling standard deviation over the request's moving-average window."""
+    bars = series.daily_return(page.selected_bars(carry=("ma_window",)))
+    return series.rolling_deviation(bars, "daily_return", "ma_window").withColumnRenamed("deviation", "rolling_volatility")
+
+
 CHART_METRICS = ("close", "volume", "daily_return", "daily_change", "volatility", "moving_avg")
 
 
@@ -349,6 +355,7 @@ request_describe = _job(request_describe_section, request_describe_section.__doc
 request_preview_rows = _job(request_preview_rows_section, request_preview_rows_section.__doc__)
 request_loaded_bars = _job(request_loaded_bars_section, request_loaded_bars_section.__doc__)
 request_time_series = _job(request_time_series_section, request_time_series_section.__doc__)
+request_rolling_volatility = _job(request_rolling_volatility_section, request_rolling_volatility_section.__doc__)
 request_chart_series = _job(request_chart_series_section, request_chart_series_section.__doc__)
 request_top_daily_returns = _job(request_top_daily_returns_section, request_top_daily_returns_section.__doc__)
 request_period_averages = _job(request_period_averages_section, request_period_averages_section.__doc__)
