@@ -92,7 +92,7 @@ def determinant() -> Column:
     )
 
 
-def robust_estimates(vectors: DataFrame, keys: list[str], least: int = 20, steps: int = 5) -> DataFrame:
+def robust_estimates(vectors: DataFrame, keys: list[str], least: int = 20, steps: int = 5, few: bool = False) -> DataFrame:
     """Centre (_m) and covariance (_c) of the half of each group that scatters least.
 
     Two estimates start each group: medians with quartile distances, and plain
@@ -100,7 +100,8 @@ def robust_estimates(vectors: DataFrame, keys: list[str], least: int = 20, steps
     nearest to the estimate and estimates anew from it, which never raises the
     determinant.  The one with the smaller determinant wins.  Groups of under
     ``least`` rows have no estimate.  Only one row per group passes from step to
-    step, through a table.
+    step, through a table.  With ``few`` groups, these rows are sent to all tasks,
+    so that the rows of a large group stay where they are.
     """
     spark, path = vectors.sparkSession, work_dir(vectors.sparkSession, "robust_estimates")
     floors = [floor**2 for floor in VECTOR.values()]
@@ -110,6 +111,8 @@ def robust_estimates(vectors: DataFrame, keys: list[str], least: int = 20, steps
     medians = {f"_m{i}": middle(i, 0.5) for i in range(3)}
     quartiles = {f"_c{i}{j}": F.pow((middle(i, 0.75) - middle(i, 0.25)) / 1.349, 2) + floors[i] if i == j else F.lit(0.0) for i, j in PAIRS}
 
+    spread_out = F.broadcast if few else lambda rows: rows
+
     def estimate(columns: dict[str, Column], start: int) -> Column:
         return F.struct(F.lit(start).alias("_start"), *(value.alias(name) for name, value in columns.items()))
 
@@ -117,22 +120,41 @@ def robust_estimates(vectors: DataFrame, keys: list[str], least: int = 20, steps
     first.where(F.col("_n") >= least).select(*keys, F.inline("_both")).write.parquet(f"{path}/0")
     for step in range(1, steps + 1):
         before = spark.read.parquet(f"{path}/{step - 1}")
-        measured = vectors.join(before, keys).select(*keys, "_start", "_x0", "_x1", "_x2", squared_distance().alias("_d"))
+        measured = vectors.join(spread_out(before), keys).select(*keys, "_start", "_x0", "_x1", "_x2", squared_distance().alias("_d"))
         half = measured.groupBy(*keys, "_start").agg(F.percentile_approx("_d", F.lit(0.5), F.lit(1000)).alias("_half"))
-        inner = measured.join(half, [*keys, "_start"]).where("_d <= _half")
+        inner = measured.join(spread_out(half), [*keys, "_start"]).where("_d <= _half")
         inner.groupBy(*keys, "_start").agg(*(value.alias(name) for name, value in (means | spread).items())).write.parquet(f"{path}/{step}")
     names = [*means, *spread]
     best = F.min_by(F.struct(*names), F.struct(determinant(), "_start"))
     return spark.read.parquet(f"{path}/{steps}").groupBy(keys).agg(best.alias("_best")).select(*keys, "_best.*")
 
 
+def group_estimates(vectors: DataFrame) -> DataFrame:
+    """An estimate for each _lang and _source; small groups have that of their language, or else that of all rows.
+
+    Only under as many rows in all as an estimate needs, there is none.
+    """
+    keys = ["_lang", "_source"]
+    estimates = robust_estimates(vectors, keys)
+    lacking = vectors.select(keys).distinct().join(estimates, keys, "left_anti").withColumn("_all", F.lit(0))
+    vectors = vectors.withColumn("_all", F.lit(0))
+    for wider in ("_lang", "_all"):
+        if lacking.isEmpty():
+            break
+        concerned = vectors.join(F.broadcast(lacking.select(wider).distinct()), wider, "left_semi")
+        found = robust_estimates(concerned, [wider], few=True)
+        estimates = estimates.unionByName(lacking.join(found, wider).select(estimates.columns))
+        lacking = lacking.join(found, wider, "left_anti")
+    return estimates
+
+
 def judge_quality(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """``documents`` with the COUNTS columns, base_failed and kept.
 
     A document that fails the fixed bounds is rejected, and so is one whose
     statistics lie far from those of its language and source.  Null languages and
-    sources are groups of their own.  Groups too small for an estimate keep all
-    that pass the bounds.  Each row is judged by itself, also if ids repeat.
+    sources are groups of their own.  Groups too small for an estimate are held
+    against their language, or else against all documents.  Each row is judged by itself, also if ids repeat.
     A document column that has a new column's name is replaced.
     """
     spark, path = documents.sparkSession, work_dir(documents.sparkSession, "quality")
@@ -141,7 +163,7 @@ def judge_quality(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     counted = counted.withColumns(keys | statistic_vector())
     (counted if keep_text else counted.drop("text")).write.parquet(path)
     table = spark.read.parquet(path)
-    estimates = robust_estimates(table.where(~F.col("base_failed")).select(*keys, "_x0", "_x1", "_x2"), [*keys])
+    estimates = group_estimates(table.where(~F.col("base_failed")).select(*keys, "_x0", "_x1", "_x2"))
     near = F.coalesce(squared_distance() <= FARTHEST * CONSISTENCY, F.lit(True))
     judged = table.join(estimates, [*keys], "left").withColumn("kept", ~F.col("base_failed") & near)
     return judged.select([name for name in table.columns if not name.startswith("_")] + ["kept"])
