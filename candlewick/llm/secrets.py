@@ -35,15 +35,17 @@ BASE_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", "[0-9a-f]{16,}"),
 )
+KEY = "[A-Z ]{0,20}PRIVATE KEY-----"
 #: Formats of well-known issuers, and secrets that stand in addresses or key files.
+#: Secrets may have any length; possessive repeats keep the time linear.  A key without an end reaches to the next key.
 ISSUED_RULES = (
     SecretRule("github", "gh[opsur]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", "xox[abeprs]-[A-Za-z0-9-]{20,}"),
     SecretRule("google", "AIza[A-Za-z0-9_-]{35}"),
     SecretRule("stripe", "[rs]k_live_[A-Za-z0-9]{24,}"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    SecretRule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s/:@]{1,64}:[^\s/:@]{3,64}@"),
-    SecretRule("private_key", r"(?s)-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----.{1,10000}?-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s/:@]++:[^\s/:@]{3,}+@"),
+    SecretRule("private_key", f"-----BEGIN {KEY}[^-]*+(?:-(?!----(?:BEGIN|END) {KEY})[^-]*+)*+(?:-----END {KEY}|(?=-----BEGIN {KEY}))"),
 )
 SPANS = "array<struct<start: int, rank: int, kind: string, end: int>>"
 
