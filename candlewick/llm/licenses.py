@@ -104,11 +104,11 @@ FORMS = (
 )
 #: Sentences of licence texts, each found by one telling word.
 SENTENCES = (
-    Rule("mit", "sublicense", "permission is hereby granted free of charge to any person obtaining a copy(?: \\w+){0,40} sublicense", 5, 1.0),
+    Rule("mit", "sublicense", "permission is hereby granted free of charge to any person obtaining a copy(?: [^ ]+){0,40} sublicense", 5, 1.0),
     Rule("isc", "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 5, 1.0),
     Rule("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification are permitted", 6, 1.0),
-    Rule("bsd-3-clause", "endorse", "neither the name of(?: \\w+){1,12} (?:may|nor)(?: \\w+){0,10} endorse or promote products", 4, 1.0),
-    Rule("apache-2.0", "apache", "you may not use this file except in compliance with the license(?: \\w+){0,20} apache", 5, 1.0),
+    Rule("bsd-3-clause", "endorse", "neither the name of(?: [^ ]+){1,12} (?:may|nor)(?: [^ ]+){0,10} endorse or promote products", 4, 1.0),
+    Rule("apache-2.0", "apache", "you may not use this file except in compliance with the license(?: [^ ]+){0,20} apache", 5, 1.0),
     Rule("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license", 5, 1.0),
     Rule("lgpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license", 4, 1.0),
     Rule("agpl", "affero", "under the terms of the gnu affero general public license", 4, 1.0),
