@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candlewick.sources import downloads as dl
 from candlewick.sources.history import HISTORY_SCHEMA, current_history
-from candlewick.sources.raw import cast_bars, normalize_columns, tag_ticker
+from candlewick.sources.raw import cast_bars, load_frames, normalize_columns, tag_ticker
 from candlewick.sources.requests import REQUEST_SCHEMA, validate_requests
 
 D = dt.date
@@ -121,3 +121,26 @@ def test_labels_that_only_begin_like_a_measure_stay(spark):
     assert normalize_columns(raw).columns == ["date", "open", "Open_Interest", "Volume_Weighted"]
     raw = spark.createDataFrame([("2024-01-02", "1", "2", "3")], ["Date", "Open_AAA", "Close_AAA", "Note"])
     assert normalize_columns(raw).columns == ["date", "open", "close", "Note"]
+    raw = spark.createDataFrame([("1", "2", "3")], ["Open_AAPL", "Close_AAPL", "Open_Interest"])
+    assert normalize_columns(raw).columns == ["open", "close", "Open_Interest"]
+    raw = spark.createDataFrame([("1", "2", "3", "4")], ["('Line_No', '')", "('Adj Close', 'A')", "('Open Interest', 'A')", "(\"Close\", \"O'X\")"])
+    assert normalize_columns(raw).columns == ["line_no", "adj_close", "open_interest", "close"]
+
+
+def test_frames_with_labels_of_their_own_load_together(spark):
+    # Frames as a downloader hands them over, some damaged (made up for the test).
+    frames = [
+        (1, "AAA", {"('Date', '')": "2024-01-02", "('Open', 'AAA')": " 1.5 ", "('Close', 'AAA')": "NaN", "('Adj Close', 'AAA')": " NaN ", "('Open Interest', 'AAA')": "7"}),
+        (2, "B'B", {"Date": "2024-01-03T00:00:00", "(\"Open\", \"B'B\")": "2", "('Open', 'other')": "9", "Volume": "10.0", "Open_Interest": "8"}),
+        (3, "CCC", {"('Date', '')": "2024-02-30", "('Open', 'CCC')": "1"}),
+        (4, None, {"('Date', '')": "2024-01-02"}),
+        (5, "EEE", None),
+        (6, "FFF", {}),
+    ]
+    raw = spark.createDataFrame(frames, "frame int, asked string, cells map<string,string>")
+    got = load_frames(raw, F.col("asked"), others=("adj_close", "open_interest")).orderBy("frame")
+    assert got.columns == ["frame", "asked", "ticker", "date", "open", "high", "low", "close", "volume", "adj_close", "open_interest"]
+    assert [tuple(row)[2:] for row in got.collect()] == [
+        ("AAA", D(2024, 1, 2), 1.5, None, None, None, None, " NaN ", "7"),
+        ("B'B", D(2024, 1, 3), 2.0, None, None, None, 10.0, None, "8"),
+    ]
