@@ -250,13 +250,11 @@ def position_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.position_alignment(t.members().select("watchlist_id", "ticker"), t.bars())
 
 
-def _whole_table_series(t: TableSet) -> DataFrame:
-    return t.bars().select(F.lit(0).alias("_all"), "ticker", "date", "close")
-
-
 def all_ticker_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Close correlation of every ticker pair sharing at least one day."""
-    pairs = correlation.pairwise_correlation(_whole_table_series(TableSet(spark, folder)), ["_all"], "date")
+    t = TableSet(spark, folder)
+    tickers = t.history().select("symbol").distinct().count()
+    pairs = correlation.pairwise_correlation(t.bars().select("ticker", "date", "close"), [], "date", members=tickers)
     return pairs.select("ticker_a", "ticker_b", "n", "corr")
 
 

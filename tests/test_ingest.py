@@ -69,6 +69,20 @@ def test_merges_take_in_what_was_added_since(spark, scratch):
     assert rows(ingest.resume_bar_ingest(spark, folder, scratch + "/resume", ranges=2)) == fresh
 
 
+def test_late_downloads_with_lower_ids_are_merged(spark, scratch):
+    source, folder = os.path.join(data_root(), "sf0.001"), scratch + "/late"
+    downloads = spark.read.parquet(f"{source}/bar_downloads.parquet")
+    spark.read.parquet(f"{source}/daily_bars.parquet").write.parquet(f"{folder}/daily_bars.parquet")
+    # Every third download is late; of some others, the last lines are.
+    parts = ["download_id % 3 = 0", "download_id % 3 = 1 or line_no < 5 and download_id % 3 = 2", "line_no >= 5 and download_id % 3 = 2"]
+    for part, stop_after in zip((parts[1], parts[2], parts[0]), (None, 1, None)):
+        downloads.where(part).write.mode("append").parquet(f"{folder}/bar_downloads.parquet")
+        ingest.resume_bar_ingest(spark, folder, scratch + "/resume", ranges=2, stop_after=stop_after)
+    fresh = rows(ingest.resume_bar_ingest(spark, source, scratch + "/fresh", ranges=2))
+    again = rows(ingest.resume_bar_ingest(spark, folder, scratch + "/resume", ranges=2))
+    assert again == fresh
+
+
 def test_repeated_call_goes_on_where_it_stopped(spark):
     folder = os.path.join(data_root(), "sf0.001")
     first = ingest.resume_bar_ingest(spark, folder, ranges=3, stop_after=1)
