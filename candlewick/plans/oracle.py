@@ -358,6 +358,15 @@ SELECT v.request_id, coalesce(s.n_rows, 0) AS n_rows, s.first_date, s.last_date,
   {_label('s.avg_gap_days')} AS periodicity
 FROM vreq v LEFT JOIN s USING (request_id)"""
 
+STREAM_REQUEST_PAGES_SQL = _with(
+    BARS_CTE, CHECKED_REQUESTS_CTE, REQUEST_BARS_CTE,
+    "g AS (SELECT *, date - lag(date) OVER (PARTITION BY request_id ORDER BY date) AS gap FROM rbars)",
+) + f"""
+SELECT v.request_id, count(g.date) AS n_rows, min(date) AS first_date, max(date) AS last_date,
+  {", ".join(f"count(g.date) FILTER (WHERE {m} IS NULL) AS missing_{m}" for m in MEASURES)},
+  avg(gap) AS avg_gap_days, {_label('avg(gap)')} AS periodicity
+FROM vreq v LEFT JOIN g USING (request_id) GROUP BY v.request_id"""
+
 REQUEST_MISSING_VALUES_SQL = _REQ + "\nUNION ALL\n".join(
     f"SELECT v.request_id, '{m}' AS column_name, count(r.date) FILTER (WHERE r.{m} IS NULL) AS n_missing "
     f"FROM vreq v LEFT JOIN rbars r USING (request_id) GROUP BY v.request_id"
