@@ -7,11 +7,12 @@ to the corpus, also within large groups of copies:
 - Equal sets are one node, however many documents have them.
 - In each index list, every set is compared with a pivot of the list, and with
   another one if it isn't in that pivot's component.
-- Lists are cut into blocks by set size.  Blocks too far apart for a link are skipped.
-- Another pair of a list is compared only if its sets are in different components so
-  far, and if their answers against the pivot leave room for a link: what the
-  first shares with the second is at most what the second shares with the pivot,
-  plus what the first has besides the pivot.
+- The sets that are still apart from their pivot's component meet the others of
+  its lists in one cluster, cut into blocks of bounded size.  A task compares the
+  sets of two blocks.  What a set shares with all others it derives from the
+  answers of the most similar set before it, by looking up only the members in
+  which the two differ.  Index entries are compared first, and whole sets only
+  where these leave room for a link.  No row is made for a pair that isn't linked.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import connected_components, near_labels
-from candlewick.llm.text_arrays import NON_SPACE, Words, mixed, shingles, signed, slices
+from candlewick.llm.text_arrays import NON_SPACE, Words, mixed, shingles, signed, slices, with_fields
 from candlewick.plans.tables import work_dir
 
 WORDS = 5
 PERCENT = 75
 #: As many document ids as are sent to all tasks at once, 16 bytes each; beyond, they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-#: Rounds of comparison with pivots before the remaining pairs of a list are compared.
+#: Rounds of comparison with pivots before the remaining sets are compared in clusters.
 TURNS = 2
+#: Sets in a block of a cluster, and members of these sets together, one larger set aside.
+BLOCK_SETS, BLOCK_MEMBERS = 512, 1_000_000
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -154,6 +157,117 @@ def rest(size: str) -> Column:
     return F.ceil(F.col(size) * PERCENT / 100) - 1
 
 
+def common_members(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members each two of ``sets`` have in common.
+
+    A set's answers are those of the most similar set before it, less what only that
+    one has and plus what only this one has, if these are fewer than all members.
+    """
+    n, ends = len(sets), np.cumsum([0, *map(len, sets)])
+    values, members = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(members, kind="stable")
+    holders, first = np.repeat(np.arange(n), np.diff(ends))[order], np.append(0, np.cumsum(np.bincount(members, minlength=len(values))))
+    marked = np.zeros(len(values), bool)
+
+    def having(some: np.ndarray) -> np.ndarray:
+        lengths = first[some + 1] - first[some]
+        at = np.repeat(first[some] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return np.bincount(holders[at], minlength=n)
+
+    answers = np.zeros((n, n), np.int64)
+    for i in range(n):
+        own = members[ends[i] : ends[i + 1]]
+        near = int(np.argmax(answers[:i, i])) if i else 0
+        common = answers[near, i]
+        if i and ends[near + 1] - ends[near] - common < common:
+            other = members[ends[near] : ends[near + 1]]
+            marked[own] = True
+            gone = other[~marked[other]]
+            marked[own], marked[other] = False, True
+            new = own[~marked[own]]
+            marked[other] = False
+            answers[i] = answers[near] - having(gone) + having(new)
+        else:
+            answers[i] = having(own)
+    return answers
+
+
+def clusters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each two blocks of a cluster (head, low, high), which come one after the other."""
+    key, held = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch[name].to_numpy() for name in ("head", "low", "high")], axis=1)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:]):
+            if key != tuple(keys[a]):
+                if held:
+                    yield pa.Table.from_batches(held)
+                key, held = tuple(keys[a]), []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def answered(cluster: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sizes of a cluster's sets, their components, and the common entries of ``members`` for each two."""
+    column = cluster["members"].combine_chunks()
+    ends = np.append(0, np.cumsum(column.value_lengths().to_numpy()))
+    values = column.flatten().to_numpy()
+    return cluster["size"].to_numpy().astype(np.int64), cluster["own"].to_numpy(), common_members([values[a:b] for a, b in zip(ends, ends[1:])])
+
+
+def reaching(shared: np.ndarray, sizes: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """For each two sets of different components, whether ``shared`` common members are enough for a link."""
+    return ((100 + PERCENT) * shared >= PERCENT * (sizes[:, None] + sizes)) & (own[:, None] != own)
+
+
+def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of each cluster that may have a link there, going by their index entries."""
+    for cluster in clusters(batches):
+        sizes, own, shared = answered(cluster)
+        outside = -(-PERCENT * sizes // 100) - 1  # members that aren't in the index
+        most = np.minimum(shared + np.maximum(outside[:, None], outside), np.minimum(sizes[:, None], sizes))
+        open_ = reaching(most, sizes, own).any(axis=1)
+        if open_.any():
+            yield from cluster.select(["head", "low", "high", "node", "size", "own"]).filter(pa.array(open_)).combine_chunks().to_batches()
+
+
+def missing_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) between the sets of each cluster that join their components, and no more than needed for it."""
+    for cluster in clusters(batches):
+        sizes, own, shared = answered(cluster)
+        linked, nodes, found = reaching(shared, sizes, own), cluster["node"].to_numpy(), []
+        for i in np.flatnonzero(linked.any(axis=1)):
+            while len(others := np.flatnonzero(linked[i] & (own != own[i]))):
+                found.append((nodes[i], nodes[others[0]]))
+                own = np.where(own == own[others[0]], own[i], own)
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["a", "b"])
+
+
+def whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (doc_id, node, ...) with the members of each row's set, made from its text again, for doc_id."""
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    found = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").drop("doc_id")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, _, offsets in slices(batch["text"]):
+                part = batch.slice(row, len(offsets) - 1)
+                # Where ids repeat, a row can hold another text of the same id.
+                held = [(i, values) for i, (node, values) in enumerate(zip(part["node"].to_pylist(), shingle_sets(part["text"]))) if len(values) and set_name(values) == node]
+                ends = np.cumsum([0, *(len(values) for _, values in held)])
+                members = signed(np.concatenate([np.zeros(0, np.uint64), *(values for _, values in held)]))
+                kept = part.take(pa.array([i for i, _ in held], pa.int64()))
+                columns = {name: kept[name] for name in kept.schema.names if name != "text"}
+                yield pa.RecordBatch.from_pydict(columns | {"members": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), members)})
+
+    return found.mapInArrow(sets, with_fields(found.schema, {"text"}, "members array<long>"))
+
+
 def compared(pairs: DataFrame, entries: DataFrame, documents: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` (a, b, size_a, size_b) with shared, the number of common shingles, for all that may be linked.
 
@@ -171,22 +285,7 @@ def compared(pairs: DataFrame, entries: DataFrame, documents: DataFrame, texts:
 
     wanted = close.select(F.col("a").alias("node")).union(close.select("b")).distinct().join(texts, "node")
     wanted.write.parquet(f"{path}-ids")
-    wanted = spark.read.parquet(f"{path}-ids")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    found = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("node", "text")
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, _, offsets in slices(batch["text"]):
-                part = batch.slice(row, len(offsets) - 1)
-                # Where ids repeat, a row can hold another text of the same id.
-                held = [(node, values) for node, values in zip(part["node"].to_pylist(), shingle_sets(part["text"])) if len(values) and set_name(values) == node]
-                ends = np.cumsum([0, *(len(values) for _, values in held)])
-                members = signed(np.concatenate([np.zeros(0, np.uint64), *(values for _, values in held)]))
-                yield pa.RecordBatch.from_pydict({"node": pa.array([node for node, _ in held], pa.int64()), "members": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), members)})
-
-    members = found.mapInArrow(whole_sets, "node long, members array<long>")
+    members = whole_sets(documents, spark.read.parquet(f"{path}-ids"))
     side = lambda name: members.select(F.col("node").alias(name), F.col("members").alias(f"members_{name}"))
     return close.join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", F.size(F.array_intersect("members_a", "members_b")).alias("shared"))
 
@@ -240,31 +339,21 @@ def link_groups(documents: DataFrame) -> DataFrame:
         pairs = pairs_with(open_lists(turn, near_labels(linked())).where("own <> other.own"), "other").join(answers().select("a", "b"), ["a", "b"], "left_anti")
         compared(pairs, entries, documents, texts).write.parquet(f"{path}/answers/turn={turn}")
 
-    # What is left: sets outside their pivot's component, against the rest of the list.
-    first = answers().where("turn = 0").select(F.col("a").alias("node"), F.col("b").alias("pivot_node"), "shared")
+    # What is left: sets outside their pivot's component, and all others of such lists, by that component.
     groups = connected_components(linked())
-    placed = open_lists(TURNS, groups).withColumns({"pivot_node": F.col("pivot.node"), "head": F.col("pivot.own")}).join(first, ["node", "pivot_node"], "left").withColumn(
-        "shared", F.when(F.col("node") == F.col("pivot_node"), F.col("size")).otherwise(F.col("shared"))
-    )
-    # A block holds sizes within a factor of 4/3, so links stay in a block or reach the next one.
-    block = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / PERCENT)) + 1e-9).cast("int")
-    fields = ["node", "size", "entries", "own", "head", "shared"]
-    placed.select("token", *fields, block.alias("block")).write.parquet(f"{path}/open")
-    placed = spark.read.parquet(f"{path}/open")
-    outside = placed.where("own <> head").withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
-    side = lambda frame, name: frame.select("token", "block", *(F.col(x).alias(f"{x}_{name}") for x in fields))
-    room = F.least(F.col("shared_b") + F.col("size_a") - F.col("shared_a"), F.col("shared_a") + F.col("size_b") - F.col("shared_b"))
-    most = F.least("entries_a", "entries_b") + F.greatest(rest("size_a"), rest("size_b"))
-    left = side(outside, "a").join(side(placed, "b"), ["token", "block"]).where("own_a <> own_b and (own_b = head_b or node_a < node_b)")
-    left = left.where(near("size_a", "size_b") & enough(most, F.col("size_a"), F.col("size_b")))
-    left = left.where(F.coalesce(enough(room, F.col("size_a"), F.col("size_b")), F.lit(True)))
-    ordered = lambda x, y: F.when(F.col("node_a") < F.col("node_b"), F.col(x)).otherwise(F.col(y))
-    left = left.select(
-        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"), ordered("size_a", "size_b").alias("size_a"), ordered("size_b", "size_a").alias("size_b")
-    ).distinct()
-    tested = answers().select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = compared(left.join(tested, ["a", "b"], "left_anti"), entries, documents, texts)
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more.where(enough(F.col("shared"), F.col("size_a"), F.col("size_b"))).select("a", "b"))
+    held = open_lists(TURNS, groups).select(F.col("pivot.own").alias("head"), "node", "size", "own").distinct()
+    held.write.parquet(f"{path}/open")
+    held = spark.read.parquet(f"{path}/open")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_MEMBERS)).cast("int")
+    held = held.join(held.groupBy("head").agg(blocks.alias("blocks")), "head").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    held = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    held = held.select("head", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "size", "own")
+    by = ["head", "low", "high"]
+    placed = held.join(entries.select("node", F.col("tokens").alias("members")), "node").repartition(*by).sortWithinPartitions(*by)
+    placed.mapInArrow(possible, "head long, low int, high int, node long, size int, own long").write.parquet(f"{path}/possible")
+    held = spark.read.parquet(f"{path}/possible")
+    more = whole_sets(documents, held.join(texts, "node")).repartition(*by).sortWithinPartitions(*by).mapInArrow(missing_links, "a long, b long")
+    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)
 
     classes = sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = classes.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("first"))
