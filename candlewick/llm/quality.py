@@ -159,14 +159,18 @@ def judge_quality(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """
     spark, path = documents.sparkSession, work_dir(documents.sparkSession, "quality")
     keys = {f"_{name}": F.coalesce(F.col(name).cast("string"), F.lit("\0")) for name in ("lang", "source")}
-    counted = text_counts(documents.drop("base_failed", "kept")).withColumn("base_failed", base_failed())
-    counted = counted.withColumns(keys | statistic_vector())
+    new = [*COUNTS, "base_failed", "kept"]
+    others = [name for name in documents.columns if name.lower() not in {"text", *new}]
+    # One column holds the others, so that these can have any names.
+    packed = documents.select("text", F.struct(*(F.col(f"`{name}`") for name in others)).alias("_row"), *(value.alias(name) for name, value in keys.items()))
+    counted = text_counts(packed).withColumn("base_failed", base_failed()).withColumns(statistic_vector())
     (counted if keep_text else counted.drop("text")).write.parquet(path)
     table = spark.read.parquet(path)
     estimates = group_estimates(table.where(~F.col("base_failed")).select(*keys, "_x0", "_x1", "_x2"))
     near = F.coalesce(squared_distance() <= FARTHEST * CONSISTENCY, F.lit(True))
     judged = table.join(estimates, [*keys], "left").withColumn("kept", ~F.col("base_failed") & near)
-    return judged.select([name for name in table.columns if not name.startswith("_")] + ["kept"])
+    told = [name for name in documents.columns if name in others or name == "text" and keep_text]
+    return judged.select(*((F.col("text") if name == "text" else F.col("_row")[name]).alias(name) for name in told), *new)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

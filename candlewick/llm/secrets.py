@@ -85,14 +85,15 @@ def scan_blobs(documents: DataFrame, ledger: str, rules: tuple[SecretRule, ...]
 
     The result has a row for each known content: blob, and spans (start, rank,
     kind, end) in order.  A null text counts as an empty one.  A run that is
-    stopped adds nothing; the next one scans the same blobs again.
+    stopped adds nothing; the next one scans the same blobs again.  Runs may
+    overlap: a blob that several have scanned is in the result once.
     """
     spark, version = documents.sparkSession, rules_version(rules)
     schema = f"blob binary, spans {SPANS}, rules string"
 
     def known() -> DataFrame:
         found = spark.read.schema(schema).parquet(ledger).where(F.col("rules") == version)
-        return found.select("blob", "spans")
+        return found.select("blob", "spans").dropDuplicates(["blob"])
 
     spark.createDataFrame([], schema).write.mode("append").partitionBy("rules").parquet(ledger)
     blobs = documents.select(blob_name().alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
@@ -111,16 +112,19 @@ def redact_secrets(documents: DataFrame, ledger: str, mark: str = "[REDACTED]")
     """``documents`` with ``mark`` in place of every secret; all rows and columns stay, a null text as it is."""
     found = scan_blobs(documents, ledger).where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
 
+    text = F.col("_row")["text"]
+
     def replaced(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        text = F.when(span["start"] >= state["at"], F.concat(state["text"], before, F.lit(mark))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), text.alias("text"))
+        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        done = F.when(span["start"] >= state["at"], F.concat(state["text"], before, F.lit(mark))).otherwise(state["text"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), done.alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-    clean = F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", start, replaced, rest)).otherwise(F.col("text"))
-    joined = documents.withColumn("_blob", blob_name()).join(found, "_blob", "left")
-    return joined.withColumn("text", clean).select(documents.columns)
+    rest = lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
+    clean = F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", start, replaced, rest)).otherwise(text)
+    # One column holds the row, so that its columns can have any names.
+    joined = documents.select(F.struct("*").alias("_row"), blob_name().alias("_blob")).join(found, "_blob", "left")
+    return joined.select(*((clean if name == "text" else F.col("_row")[name]).alias(name) for name in documents.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
