@@ -29,6 +29,7 @@ from candlewick.functions.calendar import page_period_key
 from candlewick.functions.stats import pair_count, pearson
 from candlewick.operators import correlation, periods, profile, series, topk
 from candlewick.operators.ranking import best_per_group
+from candlewick.operators.trading_days import request_overviews, trading_days
 from candlewick.plans.tables import TableSet, work_dir
 from candlewick.sources.requests import DEFAULT_END, DEFAULT_START, MA_WINDOW_MAX
 from candlewick.sources.watchlists import DEFAULT_WATCHLIST
@@ -94,6 +95,7 @@ class Page:
         self.bars = self.tables.bars()
         self.members = self.tables.members()
         self._selected: DataFrame | None = None
+        self._days: DataFrame | None = None
 
     def selected_bars(self, carry: Sequence[str] = ()) -> DataFrame:
         """Each request's bars of its selected stock, with request parameters ``carry``."""
@@ -101,6 +103,10 @@ class Page:
             return self._selected.select("request_id", "ticker", *BAR_VALUES, *carry)
         return request_bars(self.requests, self.bars, "symbol", carry)
 
+    def days(self) -> DataFrame:
+        """Each ticker's trading days, for sections that need no bars."""
+        return self._days if self._days is not None else trading_days(self.bars)
+
     def request_ids(self) -> DataFrame:
         return self.requests.select("request_id")
 
@@ -113,6 +119,8 @@ class Page:
         request_bars(self.requests, self.bars, "symbol", PAGE_CARRY).write.mode("errorifexists").parquet(
             root + "/selected_bars")
         self._selected = self.spark.read.parquet(root + "/selected_bars")
+        trading_days(self.bars).write.mode("errorifexists").parquet(root + "/trading_days")
+        self._days = self.spark.read.parquet(root + "/trading_days")
         return self
 
 
@@ -121,13 +129,7 @@ class Page:
 
 def request_overview_section(page: Page) -> DataFrame:
     """Per request: bar count, first and last day, mean gap and detected cadence."""
-    prof = profile.bar_overview(page.selected_bars(), REQ)
-    return page.request_ids().join(prof, "request_id", "left").select(
-        "request_id",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        "first_date", "last_date", "avg_gap_days",
-        F.coalesce("periodicity", F.lit("N/A")).alias("periodicity"),
-    )
+    return request_overviews(page.requests, page.days()).select("request_id", "n_rows", "first_date", "last_date", "avg_gap_days", "periodicity")
 
 
 def request_missing_values_section(page: Page) -> DataFrame:

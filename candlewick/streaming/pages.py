@@ -1,10 +1,8 @@
 """The dashboard's overview, served for requests as they arrive.
 
-An overview needs only the days that a stock has bars for, and which measures
-are missing on them.  :func:`write_trading_days` keeps that as one row per stock,
-bounded by the calendar.  :func:`start_request_pages` joins every arriving request
-with its stock's row, so each micro-batch is answered without a look at the bars,
-and no answer depends on an earlier one.
+:func:`start_request_pages` joins every arriving request with the days of its
+stock (:mod:`candlewick.operators.trading_days`), so each micro-batch is answered
+without a look at the bars, and no answer depends on an earlier one.
 
 ``dropDuplicates`` keeps the ids of served requests in the checkpointed state
 store, and the file sink's log makes the served table exactly-once across stops.
@@ -14,49 +12,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from candlewick.functions.stats import periodicity_label
-from candlewick.operators.profile import MEASURES, gap_stats
+from candlewick.operators.profile import MEASURES
+from candlewick.operators.trading_days import request_overviews, trading_days
 from candlewick.sources.requests import REQUEST_SCHEMA, checked_requests
 
 PAGE_COLUMNS = ("request_id", "n_rows", "first_date", "last_date", *(f"missing_{m}" for m in MEASURES), "avg_gap_days", "periodicity")
 
 
-def trading_days(bars: DataFrame) -> DataFrame:
-    """``(ticker, days)``: each ticker's days in order, with a bit for every missing measure.
-
-    ``bars`` holds one bar per ticker and day, so a list has as many entries as
-    the history has days at most.
-    """
-    missing = sum((F.when(F.col(m).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, m in enumerate(MEASURES)), F.lit(0))
-    return bars.groupBy("ticker").agg(F.array_sort(F.collect_list(F.struct("date", missing.cast("byte").alias("missing")))).alias("days"))
-
-
-def overview_of(days: Column) -> dict[str, Column]:
-    """The overview's columns for a list of days; null counts as an empty list."""
-    first, last, n = F.get(days, F.lit(0))["date"], F.try_element_at(days, F.lit(-1))["date"], F.coalesce(F.size(days), F.lit(0))
-    without = lambda i: F.coalesce(F.size(F.filter(days, lambda day: day["missing"].bitwiseAND(F.lit(1 << i)) != 0)), F.lit(0))
-    gap = gap_stats(first, last, n)
-    return {
-        "n_rows": n.cast("long"), "first_date": first, "last_date": last,
-        **{f"missing_{m}": without(i).cast("long") for i, m in enumerate(MEASURES)},
-        "avg_gap_days": gap, "periodicity": periodicity_label(gap),
-    }
-
-
-def request_overviews(requests: DataFrame, days: DataFrame) -> DataFrame:
-    """The overview of every request: its stock's days from ``start_date`` to before ``end_date``.
-
-    Row by row, so ``requests`` can be a stream.  A request whose stock or range has no bars counts 0.
-    """
-    asked = requests.select("request_id", F.col("symbol").alias("ticker"), "start_date", "end_date").join(days, "ticker", "left")
-    inside = F.filter("days", lambda day: (day["date"] >= F.col("start_date")) & (day["date"] < F.col("end_date")))
-    return asked.select("request_id", F.coalesce(inside, F.array()).alias("days")).select("request_id", *(value.alias(name) for name, value in overview_of(F.col("days")).items()))
-
-
 def start_request_pages(
     spark: SparkSession, landing: str, bars: DataFrame, root: str, files_per_batch: int = 1, available_now: bool = True
 ) -> StreamingQuery:

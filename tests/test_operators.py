@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlewick.operators import correlation, periods, profile, series, topk
 from candlewick.operators.filters import scan_bars
 from candlewick.operators.ranking import best_per_group
+from candlewick.operators.trading_days import request_overviews, trading_days
 from candlewick.sources.history import BAR_SCHEMA
 
 D = dt.date
@@ -312,3 +313,22 @@ def test_scan_rejects_empty_range(spark, bars):
     with pytest.raises(ValueError):
         scan_bars(bars, "2021-01-01", "2021-01-01")
     assert scan_bars(bars, "2021-01-01", "2021-01-05", ["AAA"]).count() == 2
+
+
+def test_overviews_of_ranges_come_from_trading_days(spark):
+    first = dt.date(2021, 3, 1)
+    days = [0, 1, 4, 30, 31, 400]
+    bars = [("A", first + dt.timedelta(day), None if day % 2 else 1.0, 2.0, None, 3.0, 4.0) for day in days] + [("B", first, *[1.0] * 5)]
+    bars = spark.createDataFrame(bars, "ticker string, date date, open double, high double, low double, close double, volume double")
+    spans = [(a, b) for a in (-5, 0, 1, 2, 31, 32, 400, 401) for b in (-4, 1, 2, 5, 32, 400, 401, 900) if a < b]
+    asked = [(i, symbol, first + dt.timedelta(a), first + dt.timedelta(b)) for i, (symbol, (a, b)) in enumerate((s, x) for s in ("A", "none") for x in spans)]
+    found = request_overviews(spark.createDataFrame(asked, "request_id long, symbol string, start_date date, end_date date"), trading_days(bars))
+    rows = {row["request_id"]: row for row in found.collect()}
+    assert len(rows) == len(asked)
+    for i, symbol, start, end in asked:
+        inside = [day for day in days if symbol == "A" and start <= first + dt.timedelta(day) < end]
+        row = rows[i]
+        assert (row["n_rows"], row["missing_open"], row["missing_low"], row["missing_close"]) == (len(inside), sum(day % 2 for day in inside), len(inside), 0)
+        assert row["first_date"] == (first + dt.timedelta(inside[0]) if inside else None)
+        assert row["last_date"] == (first + dt.timedelta(inside[-1]) if inside else None)
+        assert row["avg_gap_days"] == ((inside[-1] - inside[0]) / (len(inside) - 1) if len(inside) > 1 else None)
