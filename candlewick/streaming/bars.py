@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from candlewick.functions.calendar import iso_week
 from candlewick.operators.periods import weekly_candles
 from candlewick.plans.ingest import (
     DOWNLOAD_BAR_SCHEMA,
@@ -51,7 +52,7 @@ CANDLE_SCHEMA = T.StructType(
 class BarStreamTables:
     """The tables a bar stream maintains under ``root``: bars, candles and the quarantine."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
         self.root = root.rstrip("/")
         self.bars = VersionedTable(spark, self.root + "/bars", DOWNLOAD_BAR_SCHEMA, buckets=buckets)
         self.candles = VersionedTable(spark, self.root + "/weekly_candles", CANDLE_SCHEMA, buckets=buckets)
@@ -67,17 +68,21 @@ def _merge_batch(tables: BarStreamTables, with_candles: bool):
         dl.rejected_download_lines(batch).write.mode("errorifexists").parquet(
             f"{tables.quarantine}/batch={batch_id}-{uuid.uuid4().hex[:12]}"
         )
+        winners = download_winners(batch)
         if not tables.bars.has_version(version):
-            winners = download_winners(batch)
             touched = tables.bars.touched_buckets(winners)
             cols = DOWNLOAD_BAR_SCHEMA.fieldNames()
             current = tables.bars.read(touched).select(*cols)
             merged = latest_per_day(current.unionByName(winners.select(*cols)), download_order(), cols)
             tables.bars.commit(version, merged)
         if with_candles and not tables.candles.has_version(version):
-            touched = tables.bars.buckets_of_version(version)
-            bars = tables.bars.read(touched)
-            tables.candles.commit(version, weekly_candles(bars, week="calendar_week"))
+            # Only weeks with a bar of this batch get a new candle; the others stay as they are.
+            touched, week = tables.bars.buckets_of_version(version), ["ticker", "year", "week"]
+            keyed = lambda rows: rows.withColumns({"year": F.year("date"), "week": iso_week("date")})
+            changed = keyed(winners).select(week).distinct()
+            bars = keyed(tables.bars.read(touched)).join(changed, week, "left_semi").drop("year", "week")
+            kept = tables.candles.read(touched).join(changed, week, "left_anti").select(CANDLE_SCHEMA.fieldNames())
+            tables.candles.commit(version, kept.unionByName(weekly_candles(bars, week="calendar_week")))
 
     return run
 

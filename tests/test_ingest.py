@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 
 from candlewick.plans import history, ingest
 from candlewick.sinks.versioned import VersionedTable
 from compare import data_root
 
+D = dt.date
+
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
@@ -45,6 +49,20 @@ def test_interrupted_version_is_invisible(spark, scratch):
     assert rows(table.read().select(*ingest.MERGED_COLUMNS)) == before
 
 
+def test_one_year_is_read_and_rewritten_by_itself(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    merged = ingest.upsert_daily_bars(spark, folder, scratch + "/bars")
+    table = VersionedTable(spark, scratch + "/bars", ingest.MERGED_BAR_SCHEMA)
+    year = table.read_range(D(2020, 3, 1), D(2021, 1, 1)).select(*ingest.MERGED_COLUMNS)
+    assert rows(year) == rows(merged.where("date >= '2020-03-01' and date < '2021-01-01'")) != []
+    assert {bucket // 10_000 for bucket in map(int, (re.search(r"bucket=(\d+)", name)[1] for name in year.inputFiles()))} == {2020}
+    changed = year.limit(1).selectExpr("ticker", "date", "1D open", "high", "low", "close", "volume", "source", "timestamp_ntz'2030-01-01' version_at")
+    latest = table.latest_version() + 1
+    assert ingest.merge_into(table, changed, latest, ingest.merged_order())
+    assert len(table.buckets_of_version(latest)) == 1
+    assert table.read().count() == merged.count()
+
+
 def test_ingest_writes_quarantine_and_bars(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     bars = ingest.ingest_bar_downloads(spark, folder, scratch + "/ingest")
