@@ -117,6 +117,11 @@ def time_series_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def worst_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's deepest fall from a previous high, and when it began, bottomed and was made good."""
+    return series.worst_drawdown(TableSet(spark, folder).bars())
+
+
 def metric_series(spark: SparkSession, folder: str) -> DataFrame:
     """Long ``(ticker, date, metric, value)`` table of the five measures."""
     return series.metric_series(TableSet(spark, folder).bars())

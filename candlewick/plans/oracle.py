@@ -179,6 +179,19 @@ FROM (
     avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 20 PRECEDING AND CURRENT ROW) AS moving_avg
   FROM bars)"""
 
+WORST_DRAWDOWNS_SQL = _with(
+    BARS_CTE,
+    "priced AS (SELECT ticker, date, close FROM bars WHERE close > 0)",
+    "highs AS (SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY date) AS high FROM priced)",
+    "falls AS (SELECT *, (close - high) / high * 100 AS fall FROM highs)",
+    "worst AS (SELECT * FROM falls QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY fall, date) = 1)",
+) + """
+SELECT w.ticker, w.fall AS drawdown_pct,
+  max(p.date) FILTER (WHERE w.fall < 0 AND p.date < w.date AND p.close = w.high) AS peak_date,
+  CASE WHEN w.fall < 0 THEN w.date END AS trough_date,
+  min(p.date) FILTER (WHERE w.fall < 0 AND p.date > w.date AND p.close >= w.high) AS recovery_date
+FROM worst w JOIN priced p USING (ticker) GROUP BY w.ticker, w.fall, w.date"""
+
 METRIC_SERIES_SQL = _with(BARS_CTE) + "\nUNION ALL\n".join(
     f"SELECT ticker, date, '{m}' AS metric, {m} AS value FROM bars" for m in MEASURES
 )

@@ -332,3 +332,15 @@ def test_overviews_of_ranges_come_from_trading_days(spark):
         assert row["first_date"] == (first + dt.timedelta(inside[0]) if inside else None)
         assert row["last_date"] == (first + dt.timedelta(inside[-1]) if inside else None)
         assert row["avg_gap_days"] == ((inside[-1] - inside[0]) / (len(inside) - 1) if len(inside) > 1 else None)
+
+
+def test_worst_drawdown_runs_from_high_to_high(spark):
+    closes = {
+        "A": [10, 12, 12, 6, 9, 12, 6, 11],  # the first of two equal falls, from the second day at the high
+        "B": [5, 5, 7], "C": [8, 4, None, 0, 7], "D": [None, 0],
+    }
+    rows = [(ticker, D(2024, 1, 1 + i), None if x is None else float(x)) for ticker, values in closes.items() for i, x in enumerate(values)]
+    found = series.worst_drawdown(spark.createDataFrame(rows, "ticker string, date date, close double")).collect()
+    assert {row["ticker"]: tuple(row)[1:] for row in found} == {
+        "A": (-50.0, D(2024, 1, 3), D(2024, 1, 4), D(2024, 1, 6)), "B": (0.0, None, None, None), "C": (-50.0, D(2024, 1, 1), D(2024, 1, 2), None),
+    }
