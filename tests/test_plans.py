@@ -53,5 +53,10 @@ def test_no_python_in_bar_plans(spark, folder, job):
 
 
 def test_request_bars_join_on_ticker_and_year(spark, folder):
-    text = plan(page.request_overview(spark, folder))
+    text = plan(page.request_missing_values(spark, folder))
     assert "_yr" in text and "explode" in text
+
+
+def test_request_overview_has_no_row_for_each_bar(spark, folder):
+    text = plan(page.request_overview(spark, folder))
+    assert "explode" not in text and "bars_until" in text
