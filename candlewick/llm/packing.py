@@ -118,17 +118,17 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 0, capaci
         definition = spark.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, end = WordEncoder.of(definition.value), TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
+        encoder, part = WordEncoder.of(definition.value), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch[0].to_pylist(), encoder.encode(batch[1].to_pylist())):
-                ids += end
-                n, start, piece = len(ids) // 4, 0, 0
+            for doc, found in zip(batch[0].to_pylist(), encoder.encode(batch[1])):
+                ids = np.append(found, np.uint32(end_id))
+                n, start, piece = len(ids), 0, 0
                 stop = n % capacity or capacity
                 while start < n:
                     length = stop - start
-                    rows.append((part, doc, piece, start, length, zlib.crc32(ids[4 * start : 4 * stop]), seen[length]))
+                    rows.append((part, doc, piece, start, length, zlib.crc32(ids[start:stop]), seen[length]))
                     seen[length] += 1
                     start, stop, piece = stop, stop + capacity, piece + 1
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows) if rows else [()] * 7, schema)], schema=schema)

@@ -92,7 +92,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: i
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, block = WordEncoder.of(definition.value), TaskContext.get().partitionId(), 0
         kind = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        end, ids, keys, held = np.array([end_id], "<u4").tobytes(), [], [], 0
+        ids, keys, held = [], [], 0
 
         def row() -> pa.RecordBatch:
             bounds = EliasFano.of(np.cumsum([len(x) for x in ids]))
@@ -100,9 +100,9 @@ def write_token_store(documents: DataFrame, path: str, tokenizer: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip(values, schema)], schema=schema)
 
         for batch in batches:
-            for doc, found in zip(batch[0].to_pylist(), encoder.encode(batch[1].to_pylist())):
+            for doc, found in zip(batch[0].to_pylist(), encoder.encode(batch[1])):
                 keys.append(doc)
-                ids.append(np.frombuffer(found + end, "<u4").astype(kind))
+                ids.append(np.append(found, np.uint32(end_id)).astype(kind))
                 held += len(ids[-1])
                 if held >= block_ids:
                     yield row()
