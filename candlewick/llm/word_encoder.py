@@ -59,7 +59,7 @@ class WordEncoder:
     ``definition`` is the text of a tokenizer's JSON file.  About ``most`` pieces are kept between calls.
     """
 
-    def __init__(self, definition: str, most: int = 500_000):
+    def __init__(self, definition: str, most: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
         self.names = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -75,7 +75,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as unsigned 32-bit integers; a null text has none."""
-        for _, data, offsets in slices(texts, 1 << 23):
+        for _, data, offsets in slices(texts, 1 << 22):
             ids, ends = self._encoded(data, offsets)
             yield from (ids[a:b] for a, b in zip([0, *ends[:-1]], ends))
 
@@ -105,9 +105,13 @@ class WordEncoder:
 
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         known = self.known
-        if len(known) > self.most:
-            known.clear()
         new = [piece for piece in pieces if piece not in known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [known[piece] for piece in pieces]
+        for i in range(0, len(new), 10_000):  # the library's own results are large
+            some = new[i : i + 10_000]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast([piece.decode() for piece in some], add_special_tokens=False)):
+                known[piece] = np.array(found.ids, "<u4").tobytes()
+        found = [known[piece] for piece in pieces]
+        if len(known) > self.most:  # frequent pieces came early
+            for piece in new:
+                del known[piece]
+        return found
