@@ -32,6 +32,8 @@ WORDS = 5
 PERCENT = 75
 #: As many document ids as are sent to all tasks at once, 16 bytes each; beyond, they are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: The counts of shingles have at most 2 ** SLOT_BITS slots, so that the tasks' and the driver's memory doesn't grow with the corpus.
+SLOT_BITS = 22
 #: Rounds of comparison with pivots before the remaining sets are compared in clusters.
 TURNS = 2
 #: Sets in a block of a cluster, and members of these sets together, one larger set aside.
@@ -54,6 +56,14 @@ def set_name(values: np.ndarray) -> int:
     return int(signed(mixed(np.add.reduce(mixed(values ^ np.uint64(len(values))), keepdims=True)))[0])
 
 
+def slot_bits(sets: int) -> int:
+    """Bits of a slot's number in the counts for so many sets: about 16 slots a set, as far as SLOT_BITS goes.
+
+    More shingles in a slot only blur which ones are rare; the pairs found are the same.
+    """
+    return min(max(sets.bit_length() + 4, 12), SLOT_BITS)
+
+
 def shingle_counts(documents: DataFrame, bits: int) -> np.ndarray:
     """How often shingles fall into each of ``2 ** bits`` slots by their hash, over all documents."""
 
@@ -304,9 +314,8 @@ def link_groups(documents: DataFrame) -> DataFrame:
     known = documents.where("doc_id is not null")
 
     # Lists with one set only say nothing; the others go to a table.
-    bits = min(max(sets.count().bit_length() + 4, 12), 26)
     in_list = Window.partitionBy("token")
-    lists = rare_shingles(known, bits).repartition("token").sortWithinPartitions("token", "node")
+    lists = rare_shingles(known, slot_bits(sets.count())).repartition("token").sortWithinPartitions("token", "node")
     lists = lists.mapInArrow(shared_lists, "token long, node long, size int, pivot_node long, pivot_size int")
     lists.select("token", "node", "size", F.struct(F.col("pivot_node").alias("node"), F.col("pivot_size").alias("size")).alias("pivot")).write.parquet(f"{path}/lists")
     index = spark.read.parquet(f"{path}/lists")
