@@ -64,8 +64,12 @@ def slot_bits(sets: int) -> int:
     return min(max(sets.bit_length() + 4, 12), SLOT_BITS)
 
 
-def shingle_counts(documents: DataFrame, bits: int) -> np.ndarray:
-    """How often shingles fall into each of ``2 ** bits`` slots by their hash, over all documents."""
+def shingle_levels(documents: DataFrame, bits: int, shingles: int) -> np.ndarray:
+    """How common shingles are in each of ``2 ** bits`` slots by their hash, as one byte a slot.
+
+    Slots whose count chance explains are all alike, at 0.  ``shingles`` is the number in all documents.
+    """
+    mean = max(shingles / (1 << bits), 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << bits, np.int64)
@@ -82,19 +86,17 @@ def shingle_counts(documents: DataFrame, bits: int) -> np.ndarray:
 
     def summed(table):
         total = sum(np.frombuffer(x.as_py(), "<u4").astype(np.int64) for x in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+        levels = np.log2(np.maximum((total - mean) / (2 * np.sqrt(mean)), 1)).astype(np.uint8)
+        return pa.table({"part": table["part"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
 
-    found = documents.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(summed, "part int, counts binary")
-    return np.concatenate([np.frombuffer(row["counts"], np.int64) for row in found.orderBy("part").collect()] or [np.zeros(1 << bits, np.int64)])
+    found = documents.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(summed, "part int, levels binary")
+    return np.concatenate([np.frombuffer(row["levels"], np.uint8) for row in found.orderBy("part").collect()] or [np.zeros(1 << bits, np.uint8)])
 
 
-def rare_shingles(documents: DataFrame, bits: int) -> DataFrame:
+def rare_shingles(documents: DataFrame, bits: int, shingles: int) -> DataFrame:
     """(token, node, size): the rarest shingles of each set, enough for any two linked sets to share one."""
-    counts = shingle_counts(documents, bits)
-    # Slots whose count chance explains are all alike; beyond, the more often a slot occurs, the later its shingles are in order.
-    mean = max(counts.mean(), 1)
-    levels = np.log2(np.maximum((counts - mean) / (2 * np.sqrt(mean)), 1)).astype(np.uint8)
-    levels = documents.sparkSession.sparkContext.broadcast(levels)
+    # The more often a slot occurs, the later its shingles are in order.
+    levels = documents.sparkSession.sparkContext.broadcast(shingle_levels(documents, bits, shingles))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -315,7 +317,8 @@ def link_groups(documents: DataFrame) -> DataFrame:
 
     # Lists with one set only say nothing; the others go to a table.
     in_list = Window.partitionBy("token")
-    lists = rare_shingles(known, slot_bits(sets.count())).repartition("token").sortWithinPartitions("token", "node")
+    count, total = sets.agg(F.count("*"), F.sum(F.when(F.col("doc_id").isNotNull(), F.col("n_shingles")))).first()
+    lists = rare_shingles(known, slot_bits(count), total or 0).repartition("token").sortWithinPartitions("token", "node")
     lists = lists.mapInArrow(shared_lists, "token long, node long, size int, pivot_node long, pivot_size int")
     lists.select("token", "node", "size", F.struct(F.col("pivot_node").alias("node"), F.col("pivot_size").alias("size")).alias("pivot")).write.parquet(f"{path}/lists")
     index = spark.read.parquet(f"{path}/lists")
