@@ -63,7 +63,7 @@ def test_request_overview_has_no_row_for_each_bar(spark, folder):
 
 
 @pytest.mark.parametrize("job", [page.request_candles, page.request_chart_series, page.request_preview_rows, page.request_time_series,
-                                 page.request_period_averages, page.request_periodic_returns])
+                                 page.request_period_averages, page.request_periodic_returns, page.request_top_periods])
 def test_bars_of_requests_stay_where_the_join_made_them(spark, folder, job):
     text = plan(job(spark, folder))
     above = text[: text.index("SortMergeJoin")]
