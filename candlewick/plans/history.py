@@ -228,11 +228,12 @@ def column_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _member_series(t: TableSet, key: str) -> tuple[DataFrame, DataFrame]:
+    """Each universe's series, a row each, and its members.  A stock's bars are packed before its universes multiply them."""
     members = t.members().select("watchlist_id", "ticker")
     bars = t.bars().select("ticker", "date", "close")
     if key == "row_num":
         bars = series.row_number_by_date(bars)
-    return members.join(bars, "ticker").select("watchlist_id", "ticker", key, "close"), members
+    return members.join(correlation.packed_series(bars, ["ticker"], key), "ticker"), members
 
 
 def ticker_correlation_by_date(spark: SparkSession, folder: str) -> DataFrame:
