@@ -24,14 +24,16 @@ from candlewick.plans.tables import work_dir
 
 WINDOW = 100
 GRAM = 28
-#: Contexts of one anchor that a task puts in order together; windows of more are compared by a shuffle.
+#: Contexts of one anchor that a task puts in order together; more are split by what their windows have in common.
 CROWD = 1000
+#: Neighbouring windows that stay together when contexts are split.
+PART = 16
 CHUNK_BYTES = 1 << 15
-CONTEXTS = "anchor long, doc_id long, start int, bytes binary"
+CONTEXTS = "anchor long, doc_id long, start int, lead int, bytes binary"
 
 
 def anchored_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(anchor, context, doc_id, start, n, late) for each run of ``n`` windows with one anchor.
+    """(anchor, context, doc_id, start, n, lead, late) for each run of ``n`` windows with one anchor, ``lead`` bytes after the start.
 
     ``late`` marks a context that the same slice has at an earlier place.  It is a
     repeat for certain and needs no comparison, so it gets a key of its own,
@@ -62,6 +64,7 @@ def anchored_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_pydict({
                 "anchor": pa.array(signed(anchor)), "context": pa.array(signed(context)), "late": pa.array(late),
                 "doc_id": pa.array(ids), "start": pa.array(at.astype(np.int32)), "n": pa.array(n.astype(np.int16)),
+                "lead": pa.array((anchors[first] - begin).astype(np.int16)),
             })
 
 
@@ -111,35 +114,54 @@ def ordered_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield found(held)
 
 
+def split_contexts(contexts: DataFrame) -> DataFrame:
+    """(anchor, doc_id, start, bytes) of the parts of ``contexts``, with an anchor of their own.
+
+    Equal windows have their anchor at the same place.  The up to PART windows that have it at
+    neighbouring places share all but their outer bytes, and these shared bytes are the part's anchor.
+    """
+    parts = F.expr(f"sequence(int((lead + {WINDOW} - octet_length(bytes)) div {PART}), int(lead div {PART}))")
+    split = contexts.select("*", F.explode(parts).alias("part")).withColumn("last", F.col("lead") - F.col("part") * PART)
+    first = F.greatest(F.lit(0), F.col("last") - PART + 1)
+    end = F.least(F.octet_length("bytes"), F.col("last") + WINDOW)
+    shared = F.substring("bytes", F.col("last") + 1, F.lit(WINDOW - PART + 1))
+    return split.select(F.xxhash64("anchor", "part", shared).alias("anchor"), "doc_id", (F.col("start") + first).alias("start"), F.substring("bytes", first + 1, end - first).alias("bytes"))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, start, end) in bytes: spans that together cover all repeats of ``documents`` (doc_id, text); they can overlap."""
     spark, path = documents.sparkSession, work_dir(documents.sparkSession, "suffix_dedup")
     documents = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    contexts = documents.mapInArrow(anchored_contexts, "anchor long, context long, late boolean, doc_id long, start int, n short")
+    contexts = documents.mapInArrow(anchored_contexts, "anchor long, context long, late boolean, doc_id long, start int, n short, lead short")
     shared = Window.partitionBy("anchor")
     # rank() leaves a row that is there twice at the same place.
     nth = F.rank().over(Window.partitionBy("anchor", "context").orderBy("doc_id", "start"))
     known = contexts.withColumns({"mixed": F.min("context").over(shared) != F.max("context").over(shared), "nth": nth})
     known = known.withColumn("repeat", F.expr("late or nth > 1"))
-    known.where("mixed or repeat").select("anchor", "doc_id", "start", "n", "repeat").write.parquet(path)
+    known.where("mixed or repeat").select("anchor", "doc_id", "start", "n", "lead", "repeat").write.parquet(path)
     known = spark.read.parquet(path)
 
     crowd = known.where("not repeat").distinct().withColumn("crowd", F.count("*").over(shared) > CROWD)
-    asked = crowd.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "crowd")).alias("asked"))
+    asked = crowd.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "lead", "crowd")).alias("asked"))
     data = documents.join(asked, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", F.encode("text", "UTF-8").alias("data"), F.explode("asked").alias("x"))
-    data = data.select("x.anchor", "doc_id", "x.start", "x.crowd", F.substring("data", F.col("x.start") + 1, F.col("x.n") + WINDOW - 1).alias("bytes"))
+    data = data.select("x.anchor", "doc_id", "x.start", F.col("x.lead").cast("int").alias("lead"), "x.crowd", F.substring("data", F.col("x.start") + 1, F.col("x.n") + WINDOW - 1).alias("bytes"))
     data.write.partitionBy("crowd").parquet(f"{path}-contexts")
     data = spark.read.schema(f"{CONTEXTS}, crowd boolean").parquet(f"{path}-contexts")
     names = ["anchor", "doc_id", "start", "bytes"]
-    few = data.where("not crowd").select(names).repartition("anchor").sortWithinPartitions("anchor")
+    nth = F.rank().over(Window.partitionBy("anchor", "bytes").orderBy("doc_id", "start"))
+    parts = split_contexts(data.where("crowd")).withColumn("nth", nth)
+    texts = parts.where("nth = 1").distinct().withColumn("texts", F.count("*").over(shared)).where("texts > 1")
+    few = data.where("not crowd").select(names).union(texts.where(F.col("texts") <= CROWD).select(names))
+    few = few.repartition("anchor").sortWithinPartitions("anchor")
     ordered = few.mapInArrow(ordered_repeats, "doc_id long, start int, end int")
 
     places = F.sequence(F.lit(0), F.octet_length("bytes") - WINDOW)
-    windows = data.where("crowd").select("doc_id", "start", "bytes", F.explode(places).alias("i"))
+    windows = texts.where(F.col("texts") > CROWD).select("doc_id", "start", "bytes", F.explode(places).alias("i"))
     windows = windows.select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.substring("bytes", F.col("i") + 1, F.lit(WINDOW)).alias("bytes"))
     later = windows.withColumn("nth", F.rank().over(Window.partitionBy("bytes").orderBy("doc_id", "start"))).where("nth > 1")
     span = lambda frame, length: frame.select("doc_id", "start", (F.col("start") + length).cast("int").alias("end"))
-    return span(known.where("repeat"), F.col("n") + WINDOW - 1).union(ordered).union(span(later, WINDOW))
+    whole = span(known.where("repeat"), F.col("n") + WINDOW - 1).union(span(parts.where("nth > 1"), F.octet_length("bytes")))
+    return whole.union(ordered).union(span(later, WINDOW))
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
