@@ -37,6 +37,15 @@ def test_resume_after_stops_equals_one_run(spark, scratch):
     assert stepped == rows(ingest.upsert_daily_bars(spark, folder, scratch + "/plain"))
 
 
+def test_steps_of_a_run_reach_the_table_by_one_merge(spark, scratch):
+    folder = os.path.join(data_root(), "sf0.001")
+    table = VersionedTable(spark, scratch + "/t/bars", ingest.MERGED_BAR_SCHEMA)
+    before = rows(ingest.resume_bar_ingest(spark, folder, scratch + "/t", ranges=3, stop_after=2))
+    assert sorted(table.versions()) == [0] and len(before) == table.read().count()
+    after = rows(ingest.resume_bar_ingest(spark, folder, scratch + "/t", ranges=3))
+    assert len(table.versions()) == 2 and after != before
+
+
 def test_interrupted_version_is_invisible(spark, scratch):
     folder = os.path.join(data_root(), "sf0.001")
     before = rows(ingest.resume_bar_ingest(spark, folder, scratch + "/t", ranges=2))
