@@ -68,3 +68,11 @@ def test_bars_of_requests_stay_where_the_join_made_them(spark, folder, job):
     text = plan(job(spark, folder))
     above = text[: text.index("SortMergeJoin")]
     assert "Exchange" not in above
+
+
+def test_page_run_leaves_the_bars_of_requests_in_place(spark, sf0001, scratch):
+    shared = page.Page(spark, sf0001).materialize(scratch + "/inputs")
+    moves = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    bars = shared.selected_bars(("ma_window",))
+    assert moves(bars.groupBy(*page.SELECTED).agg({"close": "max"})) == moves(bars)
+    assert bars.count() == page.Page(spark, sf0001).selected_bars().count() > 0
