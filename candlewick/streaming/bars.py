@@ -31,8 +31,9 @@ from candlewick.operators.periods import weekly_candles
 from candlewick.plans.ingest import (
     DOWNLOAD_BAR_SCHEMA,
     download_order,
-    download_winners,
     latest_per_day,
+    merge_into,
+    usable_lines,
 )
 from candlewick.sinks.versioned import VersionedTable
 from candlewick.sources import downloads as dl
@@ -60,28 +61,35 @@ class BarStreamTables:
         self.checkpoint = self.root + "/_checkpoint"
 
 
+WEEK = ["ticker", "year", "week"]
+
+
+def with_week(rows: DataFrame) -> DataFrame:
+    """``rows`` with the year and ISO week number of their dates."""
+    return rows.withColumns({"year": F.year("date"), "week": iso_week("date")})
+
+
+def changed_weeks(lines: DataFrame) -> DataFrame:
+    """The tickers' weeks that ``lines`` have a bar of."""
+    return with_week(latest_per_day(lines, download_order(), DOWNLOAD_BAR_SCHEMA.fieldNames())).select(WEEK).distinct()
+
+
 def _merge_batch(tables: BarStreamTables, with_candles: bool):
     def run(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        spark, version = tables.bars.spark, batch_id + 1
         # Each attempt writes its own quarantine folder; readers deduplicate
         # lines, so a replayed batch adds nothing.
         dl.rejected_download_lines(batch).write.mode("errorifexists").parquet(
             f"{tables.quarantine}/batch={batch_id}-{uuid.uuid4().hex[:12]}"
         )
-        winners = download_winners(batch)
-        if not tables.bars.has_version(version):
-            touched = tables.bars.touched_buckets(winners)
-            cols = DOWNLOAD_BAR_SCHEMA.fieldNames()
-            current = tables.bars.read(touched).select(*cols)
-            merged = latest_per_day(current.unionByName(winners.select(*cols)), download_order(), cols)
-            tables.bars.commit(version, merged)
+        lines = usable_lines(batch)
+        if not tables.bars.has_version(version) and not merge_into(tables.bars, lines, version, download_order(), lines.select("ticker", "date")):
+            tables.bars.commit(version, spark.createDataFrame([], DOWNLOAD_BAR_SCHEMA))
         if with_candles and not tables.candles.has_version(version):
             # Only weeks with a bar of this batch get a new candle; the others stay as they are.
-            touched, week = tables.bars.buckets_of_version(version), ["ticker", "year", "week"]
-            keyed = lambda rows: rows.withColumns({"year": F.year("date"), "week": iso_week("date")})
-            changed = keyed(winners).select(week).distinct()
-            bars = keyed(tables.bars.read(touched)).join(changed, week, "left_semi").drop("year", "week")
-            kept = tables.candles.read(touched).join(changed, week, "left_anti").select(CANDLE_SCHEMA.fieldNames())
+            touched, changed = tables.bars.buckets_of_version(version), changed_weeks(lines)
+            bars = with_week(tables.bars.read(touched)).join(changed, WEEK, "left_semi").drop("year", "week")
+            kept = tables.candles.read(touched).join(changed, WEEK, "left_anti").select(CANDLE_SCHEMA.fieldNames())
             tables.candles.commit(version, kept.unionByName(weekly_candles(bars, week="calendar_week")))
 
     return run
