@@ -31,7 +31,6 @@ from candlewick.operators.periods import weekly_candles
 from candlewick.plans.ingest import (
     DOWNLOAD_BAR_SCHEMA,
     download_order,
-    latest_per_day,
     merge_into,
     usable_lines,
 )
@@ -70,8 +69,8 @@ def with_week(rows: DataFrame) -> DataFrame:
 
 
 def changed_weeks(lines: DataFrame) -> DataFrame:
-    """The tickers' weeks that ``lines`` have a bar of."""
-    return with_week(latest_per_day(lines, download_order(), DOWNLOAD_BAR_SCHEMA.fieldNames())).select(WEEK).distinct()
+    """The tickers' weeks that ``lines`` have a bar of; which line wins a day does not matter for it."""
+    return with_week(lines.select("ticker", "date")).select(WEEK).distinct()
 
 
 def _merge_batch(tables: BarStreamTables, with_candles: bool):

@@ -1,4 +1,4 @@
-"""What a micro-batch of downloads costs: each line is moved once."""
+"""What a micro-batch of downloads costs: each line is moved once, and finding its week needs no values."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from candlewick.plans import ingest
 from candlewick.sinks.versioned import VersionedTable
+from candlewick.streaming import bars
 
 
 def lines(spark):
@@ -28,3 +29,9 @@ def test_merged_rows_are_moved_once(spark, scratch):
     kept = {(r["ticker"], r["date"].day): r["download_id"] for r in table.read().collect()}
     assert table.read().count() == len(kept) == 30
     assert kept == {(f"T{i % 3}", (24 + i % 10) % 31 + 1): i for i in range(40)}
+
+
+def test_weeks_of_a_batch_are_found_without_its_values(spark):
+    weeks = bars.changed_weeks(lines(spark))
+    assert "max_by" not in plan(weeks) and plan(weeks).count("Exchange hashpartitioning") == 1
+    assert {(r["year"], r["week"]) for r in weeks.collect()} == {(2021, 51), (2021, 52), (2022, 52), (2022, 1)}
