@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.operators.profile import MEASURES
 from candlewick.operators.trading_days import request_overviews, trading_days
 from candlewick.sources.requests import REQUEST_SCHEMA, checked_requests
+from candlewick.streaming.state import state_partitions
 
 PAGE_COLUMNS = ("request_id", "n_rows", "first_date", "last_date", *(f"missing_{m}" for m in MEASURES), "avg_gap_days", "periodicity")
 
@@ -43,7 +44,8 @@ def start_request_pages(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with state_partitions(spark):
+        return writer.start()
 
 
 def served_pages(spark: SparkSession, root: str) -> DataFrame:
